@@ -178,6 +178,9 @@ approx_daily_median_distance.__doc__ = "Approximate median trusted miles per sta
 
 def fare_plausibility_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit of total charged on distance and duration."""
+    from tripmart.deploy import ship_package
+
+    ship_package(spark)
     return model.fare_plausibility_model(trusted_trips(spark, data_dir))
 
 
