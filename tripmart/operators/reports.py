@@ -176,22 +176,28 @@ def days_without_trips(
     return calendar.join(F.broadcast(days), "date", "left_anti")
 
 
-DISTANCE_ORDER = [
-    F.desc("distance_miles"),
-    F.asc("start_ts"),
-    F.asc("end_ts"),
-    F.asc("distance_km"),
-    F.asc_nulls_first("total_amount"),
-    F.asc("trip_id"),
-]
-DURATION_ORDER = [
-    F.desc("duration_minutes"),
-    F.asc("start_ts"),
-    F.asc("distance_miles"),
-    F.asc("distance_km"),
-    F.asc_nulls_first("total_amount"),
-    F.asc("trip_id"),
-]
+def distance_order() -> list[Column]:
+    """Greatest distance first; ties by earliest start, end, km, total, then key."""
+    return [
+        F.desc("distance_miles"),
+        F.asc("start_ts"),
+        F.asc("end_ts"),
+        F.asc("distance_km"),
+        F.asc_nulls_first("total_amount"),
+        F.asc("trip_id"),
+    ]
+
+
+def duration_order() -> list[Column]:
+    """Longest duration first; ties by earliest start, miles, km, total, then key."""
+    return [
+        F.desc("duration_minutes"),
+        F.asc("start_ts"),
+        F.asc("distance_miles"),
+        F.asc("distance_km"),
+        F.asc_nulls_first("total_amount"),
+        F.asc("trip_id"),
+    ]
 
 
 def top_trips(trusted: DataFrame, order: list[Column], n: int) -> DataFrame:
@@ -201,12 +207,12 @@ def top_trips(trusted: DataFrame, order: list[Column], n: int) -> DataFrame:
 
 def longest_by_distance(trusted: DataFrame) -> DataFrame:
     """Question 3: the trip with the greatest distance (ties: earliest start, then key)."""
-    return top_trips(trusted, DISTANCE_ORDER, 1)
+    return top_trips(trusted, distance_order(), 1)
 
 
 def longest_by_duration(trusted: DataFrame) -> DataFrame:
     """The other reading of question 3: the trip with the longest duration."""
-    return top_trips(trusted, DURATION_ORDER, 1)
+    return top_trips(trusted, duration_order(), 1)
 
 
 def longest_trips(trusted: DataFrame) -> DataFrame:
@@ -218,8 +224,8 @@ def longest_trips(trusted: DataFrame) -> DataFrame:
 
 def top_longest_by_distance(trusted: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` longest trips by distance, ranked from 1."""
-    top = top_trips(trusted, DISTANCE_ORDER, n)
-    return top.select(F.row_number().over(Window.orderBy(*DISTANCE_ORDER)).alias("rank"), *TRIP_SUMMARY_NAMES)
+    top = top_trips(trusted, distance_order(), n)
+    return top.select(F.row_number().over(Window.orderBy(*distance_order())).alias("rank"), *TRIP_SUMMARY_NAMES)
 
 
 def longest_trip_per_day(trusted: DataFrame) -> DataFrame:
