@@ -24,6 +24,7 @@ from tripmart.plans.warehouse import (
     read_trusted,
     register_tables,
     replace_partitions,
+    run_concurrently,
     write_refined,
 )
 from tripmart.sources.conform import to_raw
@@ -43,13 +44,19 @@ def counts_per_file(df: DataFrame, files: list[str] | None = None, name: str = "
     )
 
 
-def load_raw(spark: SparkSession, source: DataFrame, wh: Warehouse, files: list[str] | None = None) -> DataFrame:
+def load_raw(
+    spark: SparkSession,
+    source: DataFrame,
+    wh: Warehouse,
+    files: list[str] | None = None,
+    whole_table: bool = False,
+) -> DataFrame:
     """Replace the raw rows of every delivered file in ``source``; rows per file.
 
     ``source`` has the source columns, ``source_file`` and ``source_row``.
-    No row is rejected.
+    No row is rejected.  ``whole_table`` replaces the entire raw layer.
     """
-    written = replace_partitions(to_raw(source), wh.raw, files)
+    written = replace_partitions(to_raw(source), wh.raw, files, whole_table=whole_table)
     loaded = sorted(set(written) | set(files or []))
     return counts_per_file(read_raw(spark, wh, loaded), loaded)
 
@@ -59,6 +66,7 @@ def load_trusted(
     wh: Warehouse,
     files: list[str] | None = None,
     cfg: RuleConfig = DEFAULT_RULES,
+    whole_table: bool = False,
 ) -> DataFrame:
     """Rebuild the trusted rows (and the quarantine) of ``files`` from raw; trips per file.
 
@@ -69,8 +77,10 @@ def load_trusted(
         files = [r[0] for r in read_raw(spark, wh).select("source_file").distinct().collect()]
     raw = read_raw(spark, wh, files)
     trusted = to_trusted(raw, cfg, with_ids=True)
-    replace_partitions(trusted, wh.trusted, files, sort_within=["start_date"])
-    replace_partitions(cleaning.discarded_rows(raw, cfg), wh.discarded, files)
+    run_concurrently([
+        lambda: replace_partitions(trusted, wh.trusted, files, sort_within=["start_date"], whole_table=whole_table),
+        lambda: replace_partitions(cleaning.discarded_rows(raw, cfg), wh.discarded, files, whole_table=whole_table),
+    ])
     reasons = cleaning.discards_by_rule(read_table(spark, wh.discarded).filter(F.col("source_file").isin(files)))
     for r in reasons.orderBy("source_file", "first_rule").collect():
         log.info("discarded %s rows of %s by rule %s", r["discarded"], r["source_file"], r["first_rule"])
@@ -99,7 +109,9 @@ def check_layers(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 def materialize_refined(spark: SparkSession, wh: Warehouse, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Rewrite the five refined tables whole; one row per table with its stored rows."""
-    counts = [(name, write_refined(df, wh, name)) for name, df in refined_tables(spark, wh, cfg).items()]
+    tables = refined_tables(spark, wh, cfg)
+    written = run_concurrently([(lambda n=n, df=df: write_refined(df, wh, n)) for n, df in tables.items()])
+    counts = list(zip(tables, written))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
@@ -116,14 +128,13 @@ def full_rebuild(
     before anything is published), rewrites the refined tables, and registers
     the tables with descriptions and fresh column statistics.
     """
-    create_layers(spark, wh, reset=True)
-    raw_counts = load_raw(spark, source, wh)
+    raw_counts = load_raw(spark, source, wh, whole_table=True)
     files = [r[0] for r in raw_counts.select("source_file").collect()]
-    trusted_counts = load_trusted(spark, wh, files, cfg)
+    trusted_counts = load_trusted(spark, wh, files, cfg, whole_table=True)
     check_layers(spark, wh)
-    materialize_refined(spark, wh, cfg)
-    if register:
-        register_tables(spark, wh)
+    run_concurrently(
+        [lambda: materialize_refined(spark, wh, cfg)] + ([lambda: register_tables(spark, wh)] if register else [])
+    )
     audit = raw_counts.withColumnRenamed("rows", "raw_rows").join(
         trusted_counts.withColumnRenamed("rows", "trusted_rows"), "source_file", "left"
     ).fillna(0, ["trusted_rows"])

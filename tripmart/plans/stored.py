@@ -125,7 +125,7 @@ def materialize_refined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build raw and trusted, then rewrite the five refined tables; rows per table."""
     wh = built_layers(spark, data_dir, "refined")
     out = loads.materialize_refined(spark, wh)
-    register_tables(spark, wh, analyze=False)
+    register_tables(spark, wh, analyze=())
     return out
 
 

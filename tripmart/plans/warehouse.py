@@ -17,6 +17,8 @@ Reruns therefore never duplicate rows.
 from __future__ import annotations
 
 import logging
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -95,24 +97,24 @@ def replace_partitions(
     files: list[str] | None = None,
     column: str = "source_file",
     sort_within: list[str] | None = None,
+    whole_table: bool = False,
 ) -> list[str]:
     """Write ``df`` partitioned by ``column``, replacing exactly the partitions it holds.
 
     ``files`` names partitions that must be replaced even if ``df`` has no
-    row for them; those are emptied after the write commits.  Returns the
-    partition values that received rows.
+    row for them; those are emptied after the write commits.  With
+    ``whole_table`` the table is replaced entirely instead (a full rebuild).
+    Returns the partition values that received rows.
     """
     spark = df.sparkSession
-    seen = Observation("written")
+    seen = Observation(f"written-{uuid.uuid4().hex[:8]}")
     observed = df.observe(seen, F.collect_set(F.col(column)).alias("values"))
     if sort_within:
         observed = observed.sortWithinPartitions(column, *sort_within)
-    (
-        observed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    writer = observed.write.mode("overwrite").partitionBy(column)
+    if not whole_table:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
     written = list(seen.get.get("values") or [])
     for value in sorted(set(files or []) - set(written)):
         schema = T.StructType([f for f in df.schema.fields if f.name != column])
@@ -163,11 +165,25 @@ def write_refined(df: DataFrame, wh: Warehouse, name: str) -> int:
     return df.sparkSession.read.parquet(wh.refined(name)).count()
 
 
-def register_tables(spark: SparkSession, wh: Warehouse, database: str = "tripmart", analyze: bool = True) -> None:
-    """Register the stored tables in the session catalog with descriptions and statistics.
+def run_concurrently(tasks: list) -> list:
+    """Run independent Spark actions from threads so their jobs share the cluster."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
+def register_tables(
+    spark: SparkSession,
+    wh: Warehouse,
+    database: str = "tripmart",
+    analyze: tuple[str, ...] = ("trusted_trips",),
+) -> None:
+    """Register the stored tables in the session catalog with descriptions.
 
     Tables are external (they point at the warehouse folders), so dropping a
-    registration never touches data.
+    registration never touches data.  Tables named in ``analyze`` also get
+    fresh table and column statistics for the optimizer.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     entries = [(f"{layer}_{table}", wh.path(layer, table), text, True) for (layer, table), text in LAYER_DESCRIPTIONS.items()]
@@ -181,5 +197,5 @@ def register_tables(spark: SparkSession, wh: Warehouse, database: str = "tripmar
         spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}' COMMENT '{comment}'")
         if partitioned:
             spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
-        if analyze:
+        if name in analyze:
             spark.sql(f"ANALYZE TABLE {full} COMPUTE STATISTICS FOR ALL COLUMNS")
