@@ -52,8 +52,14 @@ def round_ratio(num, den, places: int, precision: int = 38) -> Column:
 
 
 def elapsed_micros(start: Column, end: Column) -> Column:
-    """Wall-clock microseconds from ``start`` to ``end``; no zone, no DST shift."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Wall-clock microseconds from ``start`` to ``end``; no zone, no DST shift.
+
+    Subtracting two wall-clock timestamps gives a day-time interval computed
+    without any zone, so 02:56 to 03:06 on a spring-forward night is ten
+    minutes whatever the session's time zone (``timestampdiff`` would consult
+    the zone there).
+    """
+    return ((end - start).cast("decimal(20,6)") * F.lit(1_000_000)).cast("long")
 
 
 def cents(c: Column) -> Column:

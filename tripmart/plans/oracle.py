@@ -267,8 +267,8 @@ SELECT a.source_file, COALESCE(b.raw_rows, 0) AS raw_before, COALESCE(b.trusted_
 FROM a LEFT JOIN b USING (source_file)"""
 
 SNIFF_LANDING_FORMATS = """SELECT path,
-  CASE WHEN length(content) >= 2 AND substr(hex(content), 1, 4) = '1F8B' THEN 'gzip'
-       WHEN length(content) >= 4 AND substr(hex(content), 1, 8) = '50415231' THEN 'parquet'
+  CASE WHEN starts_with(hex(content), '1F8B') THEN 'gzip'
+       WHEN starts_with(hex(content), '50415231') THEN 'parquet'
        ELSE 'unknown' END AS format,
   CAST(octet_length(content) AS BIGINT) AS bytes
 FROM landing_files"""
