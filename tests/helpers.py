@@ -34,11 +34,12 @@ def trip(start, end, miles, total, source_file="yellow_tripdata_2022-06.parquet"
 
 def trip_table(spark: SparkSession, rows: list[dict]) -> DataFrame:
     """Source-shaped rows with their position as source_row."""
-    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
 
-    ordered = [tuple(r[n] for n in SOURCE_TABLE_SCHEMA.fieldNames()) + (i,) for i, r in enumerate(rows)]
-    df = spark.createDataFrame(ordered, SOURCE_TABLE_SCHEMA.add("source_row", "long"))
-    return df.withColumn("source_row", F.col("source_row").cast("long"))
+    names = SOURCE_TABLE_SCHEMA.fieldNames()
+    ordered = [tuple(r[n] for n in names) + (i,) for i, r in enumerate(rows)]
+    schema = T.StructType(SOURCE_TABLE_SCHEMA.fields + [T.StructField("source_row", T.LongType(), True)])
+    return spark.createDataFrame(ordered, schema)
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> str:
