@@ -12,7 +12,6 @@ from tripmart.functions.exact import elapsed_micros, exact_decimal, round_ratio
 
 MICROS_PER_MINUTE = 60_000_000
 MONEY_TYPE = "decimal(10,2)"
-MONEY_LIMIT = Decimal("99999999.99")
 
 
 def calendar_day(ts: Column) -> Column:
@@ -42,10 +41,13 @@ def whole_short(c: Column) -> Column:
 
 
 def checked_money(c: Column, name: str) -> Column:
-    """An amount as decimal(10,2); a value that does not fit fails the job."""
-    rounded = F.round(exact_decimal(c, 38, 10), 2)
-    too_big = c.isNotNull() & (rounded.isNull() | (F.abs(rounded) > F.lit(MONEY_LIMIT)))
+    """An amount as decimal(10,2); a value that does not fit fails the job.
+
+    The cast rounds the double's shortest decimal form half up in one step,
+    and decimal(10,2) stays a compact 64-bit decimal.
+    """
+    money = c.try_cast(MONEY_TYPE)
     return F.when(
-        too_big,
+        c.isNotNull() & money.isNull(),
         F.raise_error(F.concat(F.lit(f"{name} does not fit decimal(10,2): "), c.cast("string"))),
-    ).otherwise(rounded.cast(MONEY_TYPE)).cast(MONEY_TYPE)
+    ).otherwise(money).cast(MONEY_TYPE)

@@ -41,11 +41,12 @@ def delivered(spark: SparkSession, data_dir: str, table: str = TRIP_TABLE) -> Da
 
 
 def built_layers(spark: SparkSession, data_dir: str, purpose: str, trusted: bool = True) -> Warehouse:
+    """A new warehouse with raw (and trusted) loaded from the delivered trip table."""
     wh = new_warehouse(spark, purpose)
-    create_layers(spark, wh, reset=True)
-    loads.load_raw(spark, delivered(spark, data_dir), wh)
+    counts = loads.load_raw(spark, delivered(spark, data_dir), wh, whole_table=True)
     if trusted:
-        loads.load_trusted(spark, wh)
+        files = [r[0] for r in counts.select("source_file").collect()]
+        loads.load_trusted(spark, wh, files, whole_table=True)
     return wh
 
 

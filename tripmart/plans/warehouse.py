@@ -43,6 +43,13 @@ LAYER_DESCRIPTIONS = {
 }
 
 
+# Trusted columns that reports filter, group or order on; their statistics are refreshed after loads.
+STATISTICS_COLUMNS = [
+    "start_date", "end_date", "start_ts", "distance_miles", "distance_km", "duration_minutes",
+    "pickup_location_id", "total_amount",
+]
+
+
 @dataclass(frozen=True)
 class Warehouse:
     root: str
@@ -198,4 +205,5 @@ def register_tables(
         if partitioned:
             spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
         if name in analyze:
-            spark.sql(f"ANALYZE TABLE {full} COMPUTE STATISTICS FOR ALL COLUMNS")
+            cols = ", ".join(STATISTICS_COLUMNS)
+            spark.sql(f"ANALYZE TABLE {full} COMPUTE STATISTICS FOR COLUMNS {cols}")
