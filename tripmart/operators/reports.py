@@ -257,3 +257,28 @@ def longest_trip_per_day(trusted: DataFrame) -> DataFrame:
     )
 
 
+
+
+def hourly_profile(trusted: DataFrame) -> DataFrame:
+    """Trips, mean distance, mean speed and revenue per weekday and start hour.
+
+    ``weekday`` is 1 (Sunday) to 7 (Saturday).  ``mean_mph`` is the trips'
+    total miles over their total hours, exact and rounded half up to 2
+    places; the fleet's average speed in that hour of the week.
+    """
+    agg = trusted.groupBy(
+        F.dayofweek("start_ts").alias("weekday"), F.hour("start_ts").alias("hour")
+    ).agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        F.sum(cents(F.col("distance_miles"))).cast(WHOLE).alias("_miles"),
+        F.sum(cents(F.col("duration_minutes"))).cast(WHOLE).alias("_minutes"),
+        F.sum("total_amount").alias("_revenue"),
+    )
+    return agg.select(
+        "weekday",
+        "hour",
+        F.col("_cnt").cast("long").alias("trips"),
+        round_ratio(F.col("_miles"), F.col("_cnt").cast(WHOLE) * 100, 4, 14).alias("mean_miles"),
+        round_ratio(F.col("_miles") * 60, F.col("_minutes"), 2, 12).alias("mean_mph"),
+        F.coalesce(F.col("_revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+    )

@@ -293,6 +293,14 @@ SELECT source_file, source_file IN (SELECT source_file FROM trip_redeliveries) A
 FROM judged GROUP BY source_file"""
 
 
+HOURLY_PROFILE = f"""WITH {_trusted()}
+SELECT CAST(dayofweek(start_ts) + 1 AS INTEGER) AS weekday, CAST(hour(start_ts) AS INTEGER) AS hour,
+  COUNT(*) AS trips, {_mean('distance_miles')} AS mean_miles,
+  {_round_ratio('SUM(CAST(distance_miles * 100 AS HUGEINT)) * 60', 'SUM(CAST(duration_minutes * 100 AS HUGEINT))', 2, 12)} AS mean_mph,
+  CAST(SUM(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM trusted GROUP BY ALL"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query whose output is fully determined."""
     out = {
@@ -322,6 +330,7 @@ def oracle_queries() -> dict[str, str]:
         "check_constraints": CHECK_CONSTRAINTS,
         "materialize_refined": MATERIALIZED_ROW_COUNTS,
         "reload_redelivered_months": RELOADED_FILE_COUNTS,
+        "hourly_profile": HOURLY_PROFILE,
     }
     names = ["timestamps_present", "end_after_start", "start_in_period", "positive_distance",
              "max_distance", "duration_between", "nonnegative_total", "max_speed"]

@@ -148,6 +148,11 @@ def zone_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("pickup_location_id", "trips", "mean_miles", "q1_miles", "median_miles", "q3_miles")
 
 
+def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean miles, mean speed and revenue per weekday and start hour."""
+    return reports.hourly_profile(trusted_trips(spark, data_dir))
+
+
 def days_without_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of the period on which no trusted trip started."""
     return reports.days_without_trips(spark, trusted_trips(spark, data_dir))
