@@ -40,14 +40,17 @@ def whole_short(c: Column) -> Column:
     return F.round(c, 0).cast("short")
 
 
+# Smallest magnitude whose 2-place rounding no longer fits decimal(10,2).
+MONEY_OVERFLOW = 99_999_999.995
+
+
 def checked_money(c: Column, name: str) -> Column:
     """An amount as decimal(10,2); a value that does not fit fails the job.
 
     The cast rounds the double's shortest decimal form half up in one step,
     and decimal(10,2) stays a compact 64-bit decimal.
     """
-    money = c.try_cast(MONEY_TYPE)
     return F.when(
-        c.isNotNull() & money.isNull(),
+        F.abs(c) >= F.lit(MONEY_OVERFLOW),
         F.raise_error(F.concat(F.lit(f"{name} does not fit decimal(10,2): "), c.cast("string"))),
-    ).otherwise(money).cast(MONEY_TYPE)
+    ).otherwise(c.try_cast(MONEY_TYPE)).cast(MONEY_TYPE)

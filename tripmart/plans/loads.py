@@ -133,8 +133,11 @@ def full_rebuild(
     trusted_counts = load_trusted(spark, wh, files, cfg, whole_table=True)
     check_layers(spark, wh)
     run_concurrently(
-        [lambda: materialize_refined(spark, wh, cfg)] + ([lambda: register_tables(spark, wh)] if register else [])
+        [lambda: materialize_refined(spark, wh, cfg)]
+        + ([lambda: register_tables(spark, wh, refined=False)] if register else [])
     )
+    if register:
+        register_tables(spark, wh, layers=False, analyze=())
     audit = raw_counts.withColumnRenamed("rows", "raw_rows").join(
         trusted_counts.withColumnRenamed("rows", "trusted_rows"), "source_file", "left"
     ).fillna(0, ["trusted_rows"])

@@ -185,16 +185,25 @@ def register_tables(
     wh: Warehouse,
     database: str = "tripmart",
     analyze: tuple[str, ...] = ("trusted_trips",),
+    layers: bool = True,
+    refined: bool = True,
 ) -> None:
     """Register the stored tables in the session catalog with descriptions.
 
     Tables are external (they point at the warehouse folders), so dropping a
     registration never touches data.  Tables named in ``analyze`` also get
-    fresh table and column statistics for the optimizer.
+    fresh table and column statistics for the optimizer.  ``layers`` and
+    ``refined`` choose which tables to register; call it for a table only
+    after that table's write has finished.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    entries = [(f"{layer}_{table}", wh.path(layer, table), text, True) for (layer, table), text in LAYER_DESCRIPTIONS.items()]
-    entries += [(name, wh.refined(name), text, False) for name, text in REFINED_DESCRIPTIONS.items()]
+    entries = []
+    if layers:
+        entries += [
+            (f"{layer}_{table}", wh.path(layer, table), text, True) for (layer, table), text in LAYER_DESCRIPTIONS.items()
+        ]
+    if refined:
+        entries += [(name, wh.refined(name), text, False) for name, text in REFINED_DESCRIPTIONS.items()]
     for name, path, text, partitioned in entries:
         if not exists(spark, path):
             continue
