@@ -8,6 +8,8 @@ a value across a half-way point.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,6 +53,33 @@ def round_ratio(num, den, places: int, precision: int = 38) -> Column:
     return F.when(d != 0, value)
 
 
+def fixed_point(c: Column, scale: int) -> tuple[Column, Column]:
+    """``(k, ok)``: when ``ok``, the double's shortest decimal form is exactly ``k / 10**scale``.
+
+    ``ok`` holds when ``rint(c * 10**scale) / 10**scale`` gives back the same
+    double and the result is below 2**53.  Below 2**53 two decimals with at
+    most ``scale`` places never share a double, so the shortest form of
+    ``c`` is that decimal.  This lets common values (amounts in cents,
+    distances in thousandths) skip the double-to-text conversion that an
+    exact decimal cast performs; other values must take the decimal path.
+    """
+    factor = float(10**scale)
+    scaled = F.rint(c * F.lit(factor))
+    ok = F.coalesce((scaled / F.lit(factor) == c) & (F.abs(scaled) < F.lit(float(2**53))), F.lit(False))
+    return scaled.cast("long"), ok
+
+
+def half_up_div(num: Column, den: int) -> Column:
+    """``num / den`` rounded half away from zero, for whole numbers well inside 64 bits."""
+    q = F.call_function("div", F.abs(num) * 2 + F.lit(den), F.lit(2 * den).cast("long"))
+    return F.when(num < 0, -q).otherwise(q)
+
+
+def from_hundredths(k: Column, precision: int = 10) -> Column:
+    """A whole number of hundredths as decimal(precision, 2), in 64-bit decimal arithmetic."""
+    return (k.cast("decimal(15,0)") * F.lit(Decimal("0.01"))).cast(f"decimal({precision},2)")
+
+
 def elapsed_micros(start: Column, end: Column) -> Column:
     """Wall-clock microseconds from ``start`` to ``end``; no zone, no DST shift.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripmart.config import DEFAULT_RULES, RuleConfig
-from tripmart.functions.exact import elapsed_micros, exact_decimal
+from tripmart.functions.exact import elapsed_micros, exact_decimal, fixed_point
 
 START = "tpep_pickup_datetime"
 END = "tpep_dropoff_datetime"
@@ -72,14 +72,22 @@ def max_speed(cfg: RuleConfig = DEFAULT_RULES) -> Column:
     """Rule 8: average speed at most ``max_mph``, decided exactly.
 
     ``miles * 3600 <= mph * seconds`` is evaluated as
-    ``miles * 3600e6 <= mph * elapsed_micros`` in decimals, so 14.25 miles in
-    513 seconds passes.  No division happens, so a zero duration cannot fail
-    the job; a distance too large for a decimal drops the row.
+    ``miles * 3600e6 <= mph * elapsed_micros`` without division, so a zero
+    duration cannot fail the job and 14.25 miles in 513 seconds passes.  A
+    distance with at most 3 decimals compares in whole numbers
+    (``thousandths * 3.6e6 <= mph * micros``); any other distance compares
+    in wide decimals, and one too large for a decimal drops the row.
     """
     e = elapsed()
+    k, ok = fixed_point(F.col(DISTANCE), 3)
     lhs = (exact_decimal(F.col(DISTANCE), 24, 12) * F.lit(3600 * MICROS)).cast("decimal(38,12)")
     rhs = (F.lit(cfg.max_mph) * e.cast("decimal(20,0)")).cast("decimal(38,12)")
-    return (e > 0) & (lhs <= rhs)
+    exact = lhs <= rhs
+    mph = cfg.max_mph
+    if mph == mph.to_integral_value() and 0 < mph <= 500:
+        small = ok & (F.abs(k) < F.lit(10**12)) & (F.abs(e) < F.lit(10**16))
+        exact = F.when(small, k * F.lit(3_600_000) <= F.lit(int(mph)) * e).otherwise(exact)
+    return (e > 0) & exact
 
 
 @dataclass(frozen=True)

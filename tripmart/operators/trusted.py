@@ -9,13 +9,16 @@ from tripmart.config import DEFAULT_RULES, RuleConfig
 from tripmart.functions import rules
 from tripmart.functions.measures import (
     calendar_day,
-    checked_money,
+    fail_on,
     km_2dp,
     miles_2dp,
     minutes_2dp,
+    money_2dp,
+    money_overflow,
     whole_short,
 )
 from tripmart.schema import MONEY_COLUMNS, TRUSTED_NAMES
+from tripmart.session import keep_generated_code_compiled
 from tripmart.sources.trips import file_month_key
 
 # trip_id = yyyymm of the delivered file * ROW_SPAN + the row's position in it.
@@ -66,8 +69,12 @@ def cast_trusted(df: DataFrame, with_ids: bool = True) -> DataFrame:
         F.col("pu_location_id").alias("pickup_location_id"),
         F.col("do_location_id").alias("dropoff_location_id"),
         whole_short(F.col("payment_type")).alias("payment_type"),
-        *[checked_money(F.col(m), m).alias(m) for m in MONEY_COLUMNS],
-        F.col("source_file"),
+        *[money_2dp(F.col(m)).alias(m) for m in MONEY_COLUMNS],
+        # One check per row keeps the generated code small: an amount that
+        # does not fit decimal(10,2) fails the load.
+        fail_on(
+            money_overflow(MONEY_COLUMNS), "an amount does not fit decimal(10,2)", F.col("source_file")
+        ).alias("source_file"),
     ]
     return df.select(*cols).select(*TRUSTED_NAMES)
 
@@ -78,6 +85,7 @@ def to_trusted(raw: DataFrame, cfg: RuleConfig = DEFAULT_RULES, with_ids: bool =
     ``with_ids=False`` leaves ``trip_id`` NULL and skips the key, for reports
     that never look at it.
     """
+    keep_generated_code_compiled(raw.sparkSession)
     kept = clean_trips(raw, cfg)
     if with_ids:
         kept = with_trip_id(kept)

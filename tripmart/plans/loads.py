@@ -141,13 +141,13 @@ def full_rebuild(
     audit = raw_counts.withColumnRenamed("rows", "raw_rows").join(
         trusted_counts.withColumnRenamed("rows", "trusted_rows"), "source_file", "left"
     ).fillna(0, ["trusted_rows"])
-    out = reports.load_audit_from_counts(audit, with_total=False)
-    total = reports.load_audit_from_counts(audit).filter(F.col("source_file").isNull()).first()
-    log.info(
-        "loaded %s raw rows, %s trusted, %s discarded (%s%%)",
-        total["raw_rows"], total["trusted_rows"], total["discarded_rows"], total["discarded_pct"],
-    )
-    return spark.createDataFrame(out.collect(), out.schema)
+    per_file = reports.load_audit_from_counts(audit, with_total=False)
+    # One row per delivered file: small enough to keep as the job's result.
+    rows = per_file.collect()
+    raw_total = sum(r["raw_rows"] for r in rows)
+    trusted_total = sum(r["trusted_rows"] for r in rows)
+    log.info("loaded %s raw rows, %s trusted, %s discarded", raw_total, trusted_total, raw_total - trusted_total)
+    return spark.createDataFrame(rows, per_file.schema)
 
 
 def reload_files(
