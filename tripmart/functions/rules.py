@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.config import DEFAULT_RULES, RuleConfig
 from tripmart.functions.exact import elapsed_micros, exact_decimal, fixed_point
+from tripmart.functions.memo import per_jvm
 
 START = "tpep_pickup_datetime"
 END = "tpep_dropoff_datetime"
@@ -31,43 +32,51 @@ def elapsed() -> Column:
     return elapsed_micros(F.col(START), F.col(END))
 
 
+@per_jvm
 def timestamps_present(cfg: RuleConfig = DEFAULT_RULES) -> Column:
     """Rule 1: start and end are both present."""
     return F.col(START).isNotNull() & F.col(END).isNotNull()
 
 
+@per_jvm
 def end_after_start(cfg: RuleConfig = DEFAULT_RULES) -> Column:
     """Rule 2: the trip ends strictly after it starts."""
     return F.col(END) > F.col(START)
 
 
+@per_jvm
 def start_in_period(cfg: RuleConfig = DEFAULT_RULES) -> Column:
     """Rule 3: the start lies in [period_start, period_end)."""
     s = F.col(START)
     return (s >= ntz(cfg.period_start)) & (s < ntz(cfg.period_end))
 
 
+@per_jvm
 def positive_distance(cfg: RuleConfig = DEFAULT_RULES) -> Column:
     """Rule 4: the unrounded distance is positive."""
     return F.col(DISTANCE) > 0
 
 
+@per_jvm
 def max_distance(cfg: RuleConfig = DEFAULT_RULES) -> Column:
     """Rule 5: the distance does not exceed the limit."""
     return F.col(DISTANCE) <= F.lit(float(cfg.max_miles))
 
 
+@per_jvm
 def duration_between(cfg: RuleConfig = DEFAULT_RULES) -> Column:
     """Rule 6: elapsed time within [min_seconds, max_seconds], both inclusive."""
     e = elapsed()
     return (e >= cfg.min_seconds * MICROS) & (e <= cfg.max_seconds * MICROS)
 
 
+@per_jvm
 def nonnegative_total(cfg: RuleConfig = DEFAULT_RULES) -> Column:
     """Rule 7: the total charged is not negative; zero stays."""
     return F.col(TOTAL) >= 0
 
 
+@per_jvm
 def max_speed(cfg: RuleConfig = DEFAULT_RULES) -> Column:
     """Rule 8: average speed at most ``max_mph``, decided exactly.
 
@@ -117,6 +126,11 @@ def holds(predicate: Column) -> Column:
 
 def all_rules(cfg: RuleConfig = DEFAULT_RULES, numbers=None) -> Column:
     """Conjunction of the rules (all eight unless ``numbers`` picks some)."""
+    return _all_rules(cfg, None if numbers is None else tuple(numbers))
+
+
+@per_jvm
+def _all_rules(cfg: RuleConfig, numbers) -> Column:
     chosen = [r for r in RULES if numbers is None or r.number in numbers]
     cond = F.lit(True)
     for r in chosen:
@@ -124,6 +138,7 @@ def all_rules(cfg: RuleConfig = DEFAULT_RULES, numbers=None) -> Column:
     return cond
 
 
+@per_jvm
 def first_failed_rule(cfg: RuleConfig = DEFAULT_RULES) -> Column:
     """Number of the first rule a row fails, in rule order; NULL when all hold."""
     expr = None

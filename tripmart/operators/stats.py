@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.exact import WHOLE, cents, round_ratio, sqrt_rounded
+from tripmart.functions.memo import per_jvm
 from tripmart.operators.percentiles import (
     frequency_table,
     percentile_aggs,
@@ -51,6 +52,16 @@ def distance_summary(
     the km sums; a window over it and a second aggregation finish the job.
     With no groups the result is one row, also on empty input.
     """
+    groups = tuple(groups)
+    extras, aggs, cols = summary_expressions(groups, with_km, with_quartiles)
+    freq = frequency_table(trusted, "distance_miles", groups, extras)
+    source = with_cumulative_counts(freq, "distance_miles", groups) if with_quartiles else freq
+    return summarise_cumulative(source, groups, aggs).select(*cols)
+
+
+@per_jvm
+def summary_expressions(groups: tuple, with_km: bool, with_quartiles: bool):
+    """(frequency-table extras, summary aggregates, output columns) for :func:`distance_summary`."""
     x = cents(F.col("distance_miles"))
     extras = []
     if with_km:
@@ -61,7 +72,6 @@ def distance_summary(
             F.min("distance_km").alias("_kmin"),
             F.max("distance_km").alias("_kmax"),
         ]
-    freq = frequency_table(trusted, "distance_miles", groups, extras)
     n = F.col("_n").cast(WHOLE)
     aggs = [
         F.sum("_n").alias("_cnt"),
@@ -78,11 +88,7 @@ def distance_summary(
             F.max("_kmax").alias("max_km"),
         ]
     if with_quartiles:
-        source = with_cumulative_counts(freq, "distance_miles", groups)
         aggs += percentile_aggs("distance_miles", QUARTILES)
-    else:
-        source = freq
-    agg = summarise_cumulative(source, groups, aggs)
     cols = [
         *groups,
         F.coalesce(F.col("_cnt"), F.lit(0)).cast("long").alias("trips"),
@@ -103,4 +109,4 @@ def distance_summary(
             F.col("min_km"),
             F.col("max_km"),
         ]
-    return agg.select(*cols)
+    return extras, aggs, cols

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.config import DEFAULT_RULES, RuleConfig
 from tripmart.functions import rules
+from tripmart.functions.memo import per_jvm
 from tripmart.functions.measures import (
     calendar_day,
     fail_on,
@@ -27,11 +28,17 @@ ROW_SPAN = 10**12
 
 def clean_trips(raw: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Raw rows for which all eight rules hold (one filter over their conjunction)."""
+    return raw.filter(clean_condition(cfg))
+
+
+@per_jvm
+def clean_condition(cfg: RuleConfig) -> Column:
+    """The conjunction of the eight rules; a NULL outcome drops the row."""
     cond = None
     for r in rules.RULES:
         p = r.predicate(cfg)
         cond = p if cond is None else cond & p
-    return raw.filter(cond)
+    return cond
 
 
 def with_trip_id(df: DataFrame) -> DataFrame:
@@ -51,9 +58,14 @@ def cast_trusted(df: DataFrame, with_ids: bool = True) -> DataFrame:
     unrounded values; codes and passenger counts become whole numbers; amounts
     become decimal(10,2), and one that does not fit fails the job.
     """
+    return df.select(*trusted_columns(with_ids))
+
+
+@per_jvm
+def trusted_columns(with_ids: bool) -> list:
     start, end = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     trip_id = F.col("trip_id") if with_ids else F.lit(None).cast("long")
-    cols = [
+    return [
         trip_id.alias("trip_id"),
         F.col("vendor_id").cast("short").alias("vendor_id"),
         start.alias("start_ts"),
@@ -76,7 +88,6 @@ def cast_trusted(df: DataFrame, with_ids: bool = True) -> DataFrame:
             money_overflow(MONEY_COLUMNS), "an amount does not fit decimal(10,2)", F.col("source_file")
         ).alias("source_file"),
     ]
-    return df.select(*cols).select(*TRUSTED_NAMES)
 
 
 def to_trusted(raw: DataFrame, cfg: RuleConfig = DEFAULT_RULES, with_ids: bool = True) -> DataFrame:

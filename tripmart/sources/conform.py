@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.exact import nan_to_null
+from tripmart.functions.memo import per_jvm
 from tripmart.schema import RAW_DATA_COLUMNS, RAW_RENAMES, SOURCE_COLUMNS
 
 
@@ -50,7 +51,12 @@ def raw_value(name: str, dtype: T.DataType) -> Column:
 
 def coerce_raw_types(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Give the renamed columns their raw types; NaN becomes NULL."""
-    return df.select(*[raw_value(n, t) for n, t in RAW_DATA_COLUMNS], *[F.col(k) for k in keep])
+    return df.select(*raw_columns(tuple(keep)))
+
+
+@per_jvm
+def raw_columns(keep: tuple[str, ...]) -> list:
+    return [raw_value(n, t) for n, t in RAW_DATA_COLUMNS] + [F.col(k) for k in keep]
 
 
 def with_provenance(df: DataFrame, loaded_at: Column | None = None) -> DataFrame:

@@ -39,9 +39,10 @@ def number_within_source(df: DataFrame) -> DataFrame:
     """Replace ``_file``/``_row`` by ``source_row``, unique within each ``source_file``.
 
     One light aggregate over (source_file, physical file) finds each file's
-    row span; a window over that small table turns spans into offsets.  The
-    offsets are broadcast when their row count is proven small, and joined
-    with a shuffle otherwise.
+    row span; a window over that small table turns spans into offsets.  When
+    the offsets table has at most ``OFFSETS_BROADCAST_ROWS`` rows it is
+    fetched once (a bounded ``limit`` collect) and broadcast; a larger one
+    is joined with a shuffle instead.
     """
     spans = df.groupBy("source_file", "_file").agg((F.max("_row") + 1).alias("_span"))
     before = Window.partitionBy("source_file").orderBy("_file").rowsBetween(
@@ -50,8 +51,11 @@ def number_within_source(df: DataFrame) -> DataFrame:
     offsets = spans.select(
         "source_file", "_file", F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_offset")
     )
-    n_offsets = offsets.count()
-    side = F.broadcast(offsets) if n_offsets <= OFFSETS_BROADCAST_ROWS else offsets
+    small = offsets.limit(OFFSETS_BROADCAST_ROWS + 1).collect()
+    if len(small) <= OFFSETS_BROADCAST_ROWS:
+        side = F.broadcast(df.sparkSession.createDataFrame(small, offsets.schema))
+    else:
+        side = offsets
     joined = df.join(side, ["source_file", "_file"], "inner")
     return joined.withColumn("source_row", (F.col("_offset") + F.col("_row")).cast("long")).drop(
         "_file", "_row", "_offset"
