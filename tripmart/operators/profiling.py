@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,16 +27,37 @@ def raw_null_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def canonical(c: Column, dtype: T.DataType) -> Column:
+    """A value as grouping sees it: every NaN alike and -0.0 equal to 0.0."""
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+    return c
+
+
+# Candidate row hashes are broadcast only up to this many.
+CANDIDATE_BROADCAST_ROWS = 1_000_000
+
+
 def repeated_raw_rows(source: DataFrame) -> DataFrame:
     """Distinct source rows (all 20 columns) that occur more than once, with their copies.
 
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN.  The
-    count is partially aggregated before the shuffle, so a heavily repeated
-    row costs one partial count per partition.
+    Grouping treats NULL as equal to NULL and NaN as equal to NaN.  Two
+    phases keep the shuffle small: first only a 64-bit hash of each
+    (canonicalised) row is counted, then the exact grouping runs over the
+    rows whose hash occurs more than once.  A hash collision only adds
+    candidates, which the exact grouping separates again.  Counts combine
+    map-side, so a row repeated a billion times costs one partial count per
+    partition.
     """
     cols = SOURCE_NAMES + ["source_file"]
+    types = {f.name: f.dataType for f in source.schema.fields}
+    row_hash = F.xxhash64(*[canonical(F.col(c), types[c]) for c in cols]).alias("_h")
+    hashed = source.select(*cols, row_hash)
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
+    small = repeated.limit(CANDIDATE_BROADCAST_ROWS + 1).count() <= CANDIDATE_BROADCAST_ROWS
+    candidates = hashed.join(F.broadcast(repeated) if small else repeated, "_h", "left_semi")
     return (
-        source.groupBy(*cols)
+        candidates.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
@@ -67,30 +90,32 @@ def as_text(c: Column, dtype: T.DataType) -> Column:
 def column_stats(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per column: rows, NULLs, exact distinct non-null values, min and max as text.
 
-    Min and max compare in each column's own type and are turned into text
-    afterwards.  Exact distinct counts are one aggregation per column over
-    (column, value) pairs, which Spark plans as a single expand and shuffle.
+    Each column is summarised by its own single-column aggregate and the
+    results are stacked, so every branch reads one column and shuffles only
+    that column's distinct values (a combined aggregate would instead copy
+    every row once per column).  Min and max compare in the column's own
+    type and are turned into text afterwards.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     names = columns or [f.name for f in df.schema.fields]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(names):
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"_n{i}"),
-            F.count_distinct(F.col(c)).alias(f"_d{i}"),
-            F.min(c).alias(f"_lo{i}"),
-            F.max(c).alias(f"_hi{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col("_rows").cast("long").alias("rows"),
-            F.col(f"_n{i}").cast("long").alias("nulls"),
-            F.col(f"_d{i}").cast("long").alias("distinct_values"),
-            as_text(F.col(f"_lo{i}"), types[c]).alias("min_value"),
-            as_text(F.col(f"_hi{i}"), types[c]).alias("max_value"),
+    parts = []
+    for c in names:
+        col = F.col(c)
+        summary = df.select(col).agg(
+            F.count(F.lit(1)).cast("long").alias("rows"),
+            F.count_if(col.isNull()).cast("long").alias("nulls"),
+            F.count_distinct(col).cast("long").alias("distinct_values"),
+            F.min(col).alias("_lo"),
+            F.max(col).alias("_hi"),
         )
-        for i, c in enumerate(names)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+        parts.append(
+            summary.select(
+                F.lit(c).alias("column_name"),
+                "rows",
+                "nulls",
+                "distinct_values",
+                as_text(F.col("_lo"), types[c]).alias("min_value"),
+                as_text(F.col("_hi"), types[c]).alias("max_value"),
+            )
+        )
+    return functools.reduce(DataFrame.unionByName, parts)
