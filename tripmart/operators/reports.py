@@ -216,10 +216,34 @@ def longest_by_duration(trusted: DataFrame) -> DataFrame:
 
 
 def longest_trips(trusted: DataFrame) -> DataFrame:
-    """Both readings of question 3 stacked and tagged by criterion."""
-    a = longest_by_distance(trusted).select(F.lit("distance").alias("criterion"), *TRIP_SUMMARY_NAMES)
-    b = longest_by_duration(trusted).select(F.lit("duration").alias("criterion"), *TRIP_SUMMARY_NAMES)
-    return a.unionByName(b)
+    """Both readings of question 3, one row each, tagged by criterion.
+
+    Both winners come from one pass: a ``min`` over an ordered struct per
+    criterion (the measure negated first), combined map-side.  The struct
+    order is the reports' tie-break order.  No row when there are no trips.
+    """
+    by_distance = F.struct(
+        (-F.col("distance_miles")).alias("k1"), F.col("start_ts").alias("k2"), F.col("end_ts").alias("k3"),
+        F.col("distance_km").alias("k4"), F.col("total_amount").alias("k5"), F.col("trip_id").alias("k6"),
+        F.struct(*TRIP_SUMMARY_NAMES).alias("trip"),
+    )
+    by_duration = F.struct(
+        (-F.col("duration_minutes")).alias("k1"), F.col("start_ts").alias("k2"), F.col("distance_miles").alias("k3"),
+        F.col("distance_km").alias("k4"), F.col("total_amount").alias("k5"), F.col("trip_id").alias("k6"),
+        F.struct(*TRIP_SUMMARY_NAMES).alias("trip"),
+    )
+    best = trusted.agg(F.min(by_distance).alias("_d"), F.min(by_duration).alias("_m"))
+    rows = best.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("distance").alias("criterion"), F.col("_d.trip").alias("trip")),
+                F.struct(F.lit("duration").alias("criterion"), F.col("_m.trip").alias("trip")),
+            )
+        )
+    )
+    return rows.filter(F.col("trip").isNotNull()).select(
+        "criterion", *[F.col(f"trip.{c}").alias(c) for c in TRIP_SUMMARY_NAMES]
+    )
 
 
 def top_longest_by_distance(trusted: DataFrame, n: int = 10) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.config import DEFAULT_RULES
-from tripmart.operators import constraints, profiling, reports
+from tripmart.operators import cleaning, constraints, profiling, reports
+from tripmart.operators.trusted import to_trusted
+from tripmart.sources.conform import to_raw
 from tripmart.operators.stats import distance_summary
 from tripmart.plans import loads
 from tripmart.plans.inputs import REDELIVERY_TABLE, TRIP_TABLE, table_path, trusted_trips
@@ -24,6 +26,7 @@ from tripmart.plans.warehouse import (
     read_table,
     read_trusted,
     register_tables,
+    replace_partitions,
     write_refined,
 )
 from tripmart.plans.workspace import fresh_root
@@ -69,15 +72,28 @@ def load_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_trusted(spark, wh)
 
 
+def stored_trusted(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
+    """A new warehouse whose trusted table is built straight from the delivered rows.
+
+    Raw rows are conformed on the fly, so jobs that only need trusted skip
+    storing raw and the quarantine.
+    """
+    wh = new_warehouse(spark, purpose)
+    trusted = to_trusted(to_raw(delivered(spark, data_dir)), with_ids=True)
+    replace_partitions(trusted, wh.trusted, sort_within=["start_date"], whole_table=True)
+    return wh
+
+
 def trusted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trusted layer."""
-    wh = built_layers(spark, data_dir, "trusted")
-    return read_trusted(spark, wh)
+    return read_trusted(spark, stored_trusted(spark, data_dir, "trusted"))
 
 
 def discarded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine beside trusted."""
-    wh = built_layers(spark, data_dir, "discarded")
+    wh = new_warehouse(spark, "discarded")
+    quarantine = cleaning.discarded_rows(to_raw(delivered(spark, data_dir)))
+    replace_partitions(quarantine, wh.discarded, whole_table=True)
     return read_table(spark, wh.discarded).select(
         "first_rule", *[c for c in RAW_NAMES if c not in ("source_file", "ingested_at")], "source_file"
     )
@@ -137,13 +153,12 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constraint counts on stored trusted and daily series; fails on any violation."""
-    wh = built_layers(spark, data_dir, "constraints")
-    return loads.check_layers(spark, wh)
+    return loads.check_layers(spark, stored_trusted(spark, data_dir, "constraints"))
 
 
 def trusted_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per trusted column, after storing trusted sorted and analysing it."""
-    wh = built_layers(spark, data_dir, "column-stats")
+    wh = stored_trusted(spark, data_dir, "column-stats")
     register_tables(spark, wh)
     return profiling.column_stats(read_trusted(spark, wh), [c for c in TRUSTED_NAMES if c != "trip_id"])
 
