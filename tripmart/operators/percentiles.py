@@ -33,39 +33,50 @@ def prob_label(p: float) -> str:
     return "p_" + str(Decimal(str(p))).replace(".", "_")
 
 
-def _check_prob(p: float) -> Decimal:
+def _check_prob(p: float) -> tuple[int, int]:
+    """The probability as an exact ratio ``num / den`` of whole numbers."""
     dp = Decimal(str(p))
     if not Decimal(0) <= dp <= Decimal(1):
         raise ValueError(f"probability must lie in [0, 1], got {p}")
-    return dp
+    return dp.as_integer_ratio()
 
 
 def with_cumulative_counts(freq: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Adds ``_lo``/``_hi`` (0-based positions covered by the row) and ``_total`` per group."""
+    """Adds ``_lo``/``_hi`` (0-based positions covered by the row) and ``_total`` per group.
+
+    Both are frames of one ordered window, so Spark sorts each group once.
+    """
     keyed = freq if groups else freq.withColumn(GROUP, F.lit(0))
     keys = list(groups) if groups else [GROUP]
-    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
+    ordered = Window.partitionBy(*keys).orderBy(value)
     return (
-        keyed.withColumn("_hi", F.sum("_n").over(upto))
+        keyed.withColumn("_hi", F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_lo", F.col("_hi") - F.col("_n"))
-        .withColumn("_total", F.sum("_n").over(whole))
+        .withColumn(
+            "_total", F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        )
     )
 
 
 def percentile_aggs(value: str, probs: Sequence[float]) -> list[Column]:
-    """Aggregates over cumulative rows giving the two order statistics and the weight per prob."""
+    """Aggregates over cumulative rows giving the two order statistics and the weight per prob.
+
+    With ``p = num / den`` and ``h = p * (n - 1)``, the positions are
+    ``k0 = (num * (n - 1)) div den`` and ``k0 + 1`` (capped at ``n - 1``),
+    and the weight is ``((num * (n - 1)) mod den) / den``: whole-number work
+    on every row, exact fractions only once per group.
+    """
     aggs = []
     for i, p in enumerate(probs):
-        dp = _check_prob(p)
-        h = F.lit(dp) * (F.col("_total") - 1).cast("decimal(20,0)")
-        k0 = F.floor(h)
+        num, den = _check_prob(p)
+        scaled = (F.col("_total") - 1) * F.lit(num)
+        k0 = F.call_function("div", scaled, F.lit(den).cast("long"))
         k1 = F.least(k0 + 1, F.col("_total") - 1)
-        frac = (h - k0).cast("decimal(38,18)")
         aggs += [
             F.max(F.when((F.col("_lo") <= k0) & (k0 < F.col("_hi")), F.col(value))).alias(f"_v0_{i}"),
             F.max(F.when((F.col("_lo") <= k1) & (k1 < F.col("_hi")), F.col(value))).alias(f"_v1_{i}"),
-            F.max(frac).alias(f"_f_{i}"),
+            F.max(scaled % F.lit(den)).alias(f"_r_{i}"),
+            F.max(F.lit(den)).alias(f"_d_{i}"),
         ]
     return aggs
 
@@ -74,7 +85,8 @@ def percentile_value(i: int, places: int = 4) -> Column:
     """The interpolated percentile ``i`` after :func:`percentile_aggs`, rounded half up."""
     v0 = F.col(f"_v0_{i}").cast("decimal(20,4)")
     v1 = F.col(f"_v1_{i}").cast("decimal(20,4)")
-    exact = v0 + F.col(f"_f_{i}") * (v1 - v0)
+    weight = (F.col(f"_r_{i}").cast("decimal(20,0)") / F.col(f"_d_{i}").cast("decimal(20,0)")).cast("decimal(38,18)")
+    exact = v0 + weight * (v1 - v0)
     return F.round(exact, places).cast(f"decimal(38,{places})")
 
 

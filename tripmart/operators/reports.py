@@ -219,31 +219,42 @@ def longest_trips(trusted: DataFrame) -> DataFrame:
     """Both readings of question 3, one row each, tagged by criterion.
 
     Both winners come from one pass: a ``min`` over an ordered struct per
-    criterion (the measure negated first), combined map-side.  The struct
-    order is the reports' tie-break order.  No row when there are no trips.
+    criterion (the measure negated first, then the tie-breaks, then the
+    columns the answer still needs), combined map-side.  No row when there
+    are no trips.
     """
     by_distance = F.struct(
-        (-F.col("distance_miles")).alias("k1"), F.col("start_ts").alias("k2"), F.col("end_ts").alias("k3"),
-        F.col("distance_km").alias("k4"), F.col("total_amount").alias("k5"), F.col("trip_id").alias("k6"),
-        F.struct(*TRIP_SUMMARY_NAMES).alias("trip"),
+        (-F.col("distance_miles")).alias("k"), "start_ts", "end_ts", "distance_km", "total_amount", "trip_id",
+        "duration_minutes",
     )
     by_duration = F.struct(
-        (-F.col("duration_minutes")).alias("k1"), F.col("start_ts").alias("k2"), F.col("distance_miles").alias("k3"),
-        F.col("distance_km").alias("k4"), F.col("total_amount").alias("k5"), F.col("trip_id").alias("k6"),
-        F.struct(*TRIP_SUMMARY_NAMES).alias("trip"),
+        (-F.col("duration_minutes")).alias("k"), "start_ts", "distance_miles", "distance_km", "total_amount",
+        "trip_id", "end_ts",
     )
-    best = trusted.agg(F.min(by_distance).alias("_d"), F.min(by_duration).alias("_m"))
+    best = trusted.agg(F.min(by_distance).alias("d"), F.min(by_duration).alias("m"))
+
+    def answer(tag: str, w: str, miles: Column, minutes: Column) -> Column:
+        return F.struct(
+            F.lit(tag).alias("criterion"),
+            F.col(f"{w}.trip_id").alias("trip_id"),
+            F.col(f"{w}.start_ts").cast("date").alias("start_date"),
+            F.col(f"{w}.start_ts").alias("start_ts"),
+            F.col(f"{w}.end_ts").alias("end_ts"),
+            miles.cast("decimal(10,2)").alias("distance_miles"),
+            F.col(f"{w}.distance_km").alias("distance_km"),
+            minutes.cast("decimal(10,2)").alias("duration_minutes"),
+            F.col(f"{w}.total_amount").alias("total_amount"),
+        )
+
     rows = best.select(
         F.inline(
             F.array(
-                F.struct(F.lit("distance").alias("criterion"), F.col("_d.trip").alias("trip")),
-                F.struct(F.lit("duration").alias("criterion"), F.col("_m.trip").alias("trip")),
+                answer("distance", "d", -F.col("d.k"), F.col("d.duration_minutes")),
+                answer("duration", "m", F.col("m.distance_miles"), -F.col("m.k")),
             )
         )
     )
-    return rows.filter(F.col("trip").isNotNull()).select(
-        "criterion", *[F.col(f"trip.{c}").alias(c) for c in TRIP_SUMMARY_NAMES]
-    )
+    return rows.filter(F.col("start_ts").isNotNull())
 
 
 def top_longest_by_distance(trusted: DataFrame, n: int = 10) -> DataFrame:
