@@ -147,3 +147,21 @@ def test_positions_unique_across_physical_files(spark, scratch):
     placed = read_trip_table(spark, path).collect()
     keys = [(r["source_file"], r["source_row"]) for r in placed]
     assert len(set(keys)) == len(rows)
+
+
+def test_building_blocks(spark, scratch):
+    from tripmart.operators.cleaning import for_source
+    from tripmart.operators.trusted import with_distance_km, with_duration_minutes, with_trip_dates
+    from tripmart.plans.warehouse import optimize_layout, read_layer
+
+    raw = to_raw(trip_table(spark, [good(JAN, miles=1.005), good(FEB, "2022-02-03 23:50:00", "2022-02-04 00:10:00")]))
+    r = with_duration_minutes(with_distance_km(for_source(raw, [FEB]))).first()
+    assert (r["distance_km"], r["duration_minutes"]) == (D("4.83"), D("20.00"))
+    dates = with_trip_dates(raw.select(F.col("tpep_pickup_datetime").alias("start_ts"), F.col("tpep_dropoff_datetime").alias("end_ts")))
+    assert sorted((d["start_date"].day, d["end_date"].day) for d in dates.collect()) == [(3, 4), (10, 10)]
+    wh = Warehouse(f"{scratch}/wh")
+    loads.full_rebuild(spark, trip_table(spark, [good(JAN), good(FEB, "2022-02-03 09:00:00", "2022-02-03 09:30:00")]), wh, register=False)
+    assert read_layer(spark, wh.root, "refined", "volume_summary").first()["trusted_rows"] == 2
+    optimize_layout(spark, wh, database="tripmart_test")
+    stats = spark.sql("DESCRIBE TABLE EXTENDED tripmart_test.trusted_trips start_date").collect()
+    assert any(r[0] == "min" and r[1] is not None for r in stats)

@@ -11,6 +11,11 @@ from tripmart.functions.exact import elapsed_micros, exact_decimal
 from tripmart.schema import RAW_DATA_NAMES
 
 
+def for_source(df: DataFrame, files: list[str]) -> DataFrame:
+    """Rows delivered in one of ``files``; on a table partitioned by file this prunes partitions."""
+    return df.filter(F.col("source_file").isin(list(files)))
+
+
 def with_first_rule(raw: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     return raw.withColumn("first_rule", rules.first_failed_rule(cfg))
 

@@ -103,6 +103,24 @@ def to_trusted(raw: DataFrame, cfg: RuleConfig = DEFAULT_RULES, with_ids: bool =
     return cast_trusted(kept, with_ids)
 
 
+def with_trip_dates(df: DataFrame, start: str = "start_ts", end: str = "end_ts") -> DataFrame:
+    """Adds ``start_date`` and ``end_date``, the calendar days of the wall-clock times."""
+    return df.withColumns({"start_date": calendar_day(F.col(start)), "end_date": calendar_day(F.col(end))})
+
+
+def with_distance_km(df: DataFrame, miles: str = "trip_distance", factor=None) -> DataFrame:
+    """Adds ``distance_km`` from the unrounded miles, rounded half up to 2 places."""
+    km = km_2dp(F.col(miles)) if factor is None else km_2dp(F.col(miles), factor)
+    return df.withColumn("distance_km", km)
+
+
+def with_duration_minutes(
+    df: DataFrame, start: str = "tpep_pickup_datetime", end: str = "tpep_dropoff_datetime"
+) -> DataFrame:
+    """Adds ``duration_minutes``: elapsed wall-clock minutes rounded half up to 2 places."""
+    return df.withColumn("duration_minutes", minutes_2dp(F.col(start), F.col(end)))
+
+
 def derive_trip_measures(raw: DataFrame) -> DataFrame:
     """Days, kilometres and minutes for every raw row with both times and a distance."""
     start, end = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")

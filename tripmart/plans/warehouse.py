@@ -138,6 +138,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def read_layer(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
+    """Scan a stored table by layer and name, e.g. ``("refined", "volume_summary")``."""
+    return read_table(spark, Warehouse(root).path(layer, table))
+
+
 def read_raw(spark: SparkSession, wh: Warehouse, files: list[str] | None = None) -> DataFrame:
     """Stored raw rows; ``files`` prunes the scan to those partitions."""
     df = read_table(spark, wh.raw, RAW_SCHEMA)
@@ -180,6 +185,17 @@ def run_concurrently(tasks: list) -> list:
         return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
+def optimize_layout(spark: SparkSession, wh: Warehouse, database: str = "tripmart") -> None:
+    """Refresh what date and distance queries rely on after a load.
+
+    Trusted is already written sorted by start date within each file, so
+    Parquet row-group statistics let date filters skip data; this registers
+    the layers and refreshes the trusted table and column statistics used by
+    the optimizer.
+    """
+    register_tables(spark, wh, database, refined=False)
+
+
 def register_tables(
     spark: SparkSession,
     wh: Warehouse,
