@@ -25,14 +25,28 @@ def trip_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
+# Broadcast the per-file offsets of a micro-batch only up to this many files.
+OFFSETS_BROADCAST_FILES = 200_000
+
+
 def positions_in_batch(batch: DataFrame) -> DataFrame:
-    """``batch_row``: a position unique within one micro-batch, from file spans and row indexes."""
+    """``batch_row``: a position unique within one micro-batch, from file spans and row indexes.
+
+    The offsets table has one row per arriving file; it is fetched once and
+    broadcast when its size is within bound, and joined with a shuffle
+    otherwise.
+    """
     spans = batch.groupBy("_file").agg((F.max("_row") + 1).alias("_span"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.select("_file", F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_offset"))
-    return batch.join(F.broadcast(offsets), "_file").withColumn(
-        "batch_row", (F.col("_offset") + F.col("_row")).cast("long")
-    ).drop("_offset")
+    small = offsets.limit(OFFSETS_BROADCAST_FILES + 1).collect()
+    if len(small) <= OFFSETS_BROADCAST_FILES:
+        side = F.broadcast(batch.sparkSession.createDataFrame(small, offsets.schema))
+    else:
+        side = offsets
+    return batch.join(side, "_file").withColumn("batch_row", (F.col("_offset") + F.col("_row")).cast("long")).drop(
+        "_offset"
+    )
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
