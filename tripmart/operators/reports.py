@@ -317,3 +317,43 @@ def hourly_profile(trusted: DataFrame) -> DataFrame:
         round_ratio(F.col("_miles") * 60, F.col("_minutes"), 2, 12).alias("mean_mph"),
         F.coalesce(F.col("_revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
     )
+
+
+def zone_pair_volume(trusted: DataFrame) -> DataFrame:
+    """Trips, exact mean miles and minutes, and revenue per (pickup zone, drop-off zone).
+
+    The origin-destination matrix behind the zone skew.  Partial aggregation
+    reduces a busy pair on every executor before the shuffle; a NULL zone
+    forms its own group.
+    """
+    agg = trusted.groupBy("pickup_location_id", "dropoff_location_id").agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        F.sum(cents(F.col("distance_miles"))).cast(WHOLE).alias("_miles"),
+        F.sum(cents(F.col("duration_minutes"))).cast(WHOLE).alias("_minutes"),
+        F.sum("total_amount").alias("_revenue"),
+    )
+    n100 = F.col("_cnt").cast(WHOLE) * 100
+    return agg.select(
+        "pickup_location_id",
+        "dropoff_location_id",
+        F.col("_cnt").cast("long").alias("trips"),
+        round_ratio(F.col("_miles"), n100, 4, 14).alias("mean_miles"),
+        round_ratio(F.col("_minutes"), n100, 2, 12).alias("mean_minutes"),
+        F.coalesce(F.col("_revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+    )
+
+
+def payment_mix(trusted: DataFrame) -> DataFrame:
+    """Per delivered file and payment type: trips and their exact share of the file's trips.
+
+    The share is 100 x trips / file trips, rounded half up to 2 places.  The
+    file totals come from a window over the small aggregated table.
+    """
+    counts = trusted.groupBy("source_file", "payment_type").agg(F.count(F.lit(1)).alias("trips"))
+    per_file = Window.partitionBy("source_file")
+    return counts.select(
+        "source_file",
+        "payment_type",
+        F.col("trips").cast("long"),
+        round_ratio(F.col("trips") * 100, F.sum("trips").over(per_file), 2, 5).alias("share_pct"),
+    )

@@ -301,6 +301,18 @@ SELECT CAST(dayofweek(start_ts) + 1 AS INTEGER) AS weekday, CAST(hour(start_ts)
 FROM trusted GROUP BY ALL"""
 
 
+ZONE_PAIR_VOLUME = f"""WITH {_trusted()}
+SELECT pickup_location_id, dropoff_location_id, COUNT(*) AS trips, {_mean('distance_miles')} AS mean_miles,
+  {_mean('duration_minutes', 2, 12)} AS mean_minutes, CAST(SUM(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM trusted GROUP BY ALL"""
+
+PAYMENT_MIX = f"""WITH {_trusted()},
+c AS (SELECT source_file, payment_type, COUNT(*) AS trips FROM trusted GROUP BY ALL),
+t AS (SELECT source_file, SUM(trips) AS file_trips FROM c GROUP BY source_file)
+SELECT source_file, payment_type, trips, {_round_ratio('trips * 100', 'file_trips', 2, 5)} AS share_pct
+FROM c JOIN t USING (source_file)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query whose output is fully determined."""
     out = {
@@ -331,6 +343,8 @@ def oracle_queries() -> dict[str, str]:
         "materialize_refined": MATERIALIZED_ROW_COUNTS,
         "reload_redelivered_months": RELOADED_FILE_COUNTS,
         "hourly_profile": HOURLY_PROFILE,
+        "zone_pair_volume": ZONE_PAIR_VOLUME,
+        "payment_mix": PAYMENT_MIX,
     }
     names = ["timestamps_present", "end_after_start", "start_in_period", "positive_distance",
              "max_distance", "duration_between", "nonnegative_total", "max_speed"]

@@ -153,6 +153,16 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_profile(trusted_trips(spark, data_dir))
 
 
+def zone_pair_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trusted trips, mean miles and minutes, and revenue per pickup and drop-off zone pair."""
+    return reports.zone_pair_volume(trusted_trips(spark, data_dir))
+
+
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each payment type among each delivered file's trusted trips."""
+    return reports.payment_mix(trusted_trips(spark, data_dir))
+
+
 def days_without_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of the period on which no trusted trip started."""
     return reports.days_without_trips(spark, trusted_trips(spark, data_dir))
