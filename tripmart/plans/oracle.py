@@ -313,6 +313,48 @@ SELECT source_file, payment_type, trips, {_round_ratio('trips * 100', 'file_trip
 FROM c JOIN t USING (source_file)"""
 
 
+# Trusted columns by how their extremes are written as text.
+_TEXT_FORMATS = {
+    "timestamp": ["start_ts", "end_ts"],
+    "date": ["start_date", "end_date"],
+    "plain": [
+        "vendor_id", "passenger_count", "distance_miles", "distance_km", "duration_minutes", "rate_code_id",
+        "store_and_fwd_flag", "pickup_location_id", "dropoff_location_id", "payment_type", "fare_amount", "extra",
+        "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge",
+        "airport_fee", "source_file",
+    ],
+}
+
+
+def _as_text(expr: str, kind: str) -> str:
+    if kind == "timestamp":
+        return f"strftime({expr}, '%Y-%m-%d %H:%M:%S')"
+    if kind == "date":
+        return f"strftime({expr}, '%Y-%m-%d')"
+    return f"CAST({expr} AS VARCHAR)"
+
+
+def _column_stats_sql() -> str:
+    kinds = {c: k for k, cols in _TEXT_FORMATS.items() for c in cols}
+    order = [
+        "vendor_id", "start_ts", "end_ts", "start_date", "end_date", "passenger_count", "distance_miles",
+        "distance_km", "duration_minutes", "rate_code_id", "store_and_fwd_flag", "pickup_location_id",
+        "dropoff_location_id", "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+        "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee", "source_file",
+    ]
+    branches = [
+        f"SELECT '{c}' AS column_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+        f"COUNT(DISTINCT {c}) AS distinct_values, {_as_text(f'MIN({c})', kinds[c])} AS min_value, "
+        f"{_as_text(f'MAX({c})', kinds[c])} AS max_value FROM trusted"
+        for c in order
+    ]
+    return f"WITH {_trusted()}\n" + "\nUNION ALL ".join(branches)
+
+
+# Per trusted column (trip key aside): rows, NULLs, exact distinct values, extremes as text.
+TRUSTED_COLUMN_STATS = _column_stats_sql()
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query whose output is fully determined."""
     out = {
@@ -345,6 +387,7 @@ def oracle_queries() -> dict[str, str]:
         "hourly_profile": HOURLY_PROFILE,
         "zone_pair_volume": ZONE_PAIR_VOLUME,
         "payment_mix": PAYMENT_MIX,
+        "trusted_column_stats": TRUSTED_COLUMN_STATS,
     }
     names = ["timestamps_present", "end_after_start", "start_in_period", "positive_distance",
              "max_distance", "duration_between", "nonnegative_total", "max_speed"]
