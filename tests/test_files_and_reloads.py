@@ -165,3 +165,24 @@ def test_building_blocks(spark, scratch):
     optimize_layout(spark, wh, database="tripmart_test")
     stats = spark.sql("DESCRIBE TABLE EXTENDED tripmart_test.trusted_trips start_date").collect()
     assert any(r[0] == "min" and r[1] is not None for r in stats)
+
+
+def test_load_from_landing_and_reload_month(spark, data_root, scratch):
+    import os
+
+    from tripmart.deploy import ship_package
+
+    ship_package(spark)
+    data = os.path.join(data_root, "sf0.001")
+    objects = spark.read.parquet(f"{data}/landing_files.parquet")
+    staged = spark.read.parquet(f"{data}/staging_manifest.parquet")
+    wh = Warehouse(f"{scratch}/wh")
+    audit = {r["source_file"]: r["raw_rows"] for r in loads.load_from_landing(spark, objects, staged, f"{scratch}/stage", wh).collect()}
+    # Months 7-9 are unreadable and month 10 was staged before, so eight months load.
+    assert sorted(int(f[21:23]) for f in audit) == [1, 2, 3, 4, 5, 6, 11, 12]
+    expected = landing.landing_rows(objects).groupBy("source_file").count().collect()
+    assert all(audit[r["source_file"]] == r["count"] for r in expected if r["source_file"] in audit)
+    before = read_raw(spark, wh).count()
+    loads.reload_month(spark, f"{scratch}/stage", wh, 2022, 3)
+    assert read_raw(spark, wh).count() == before
+    assert read_raw(spark, wh, ["yellow_tripdata_2022-04.parquet"]).filter(F.col("airport_fee").isNotNull()).count() == 0

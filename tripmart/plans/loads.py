@@ -185,3 +185,57 @@ def answers(spark: SparkSession, wh: Warehouse, cfg: RuleConfig = DEFAULT_RULES)
             "trips", "mean_miles", "stddev_miles", "min_miles", "q1_miles", "median_miles", "q3_miles", "max_miles"
         ),
     }
+
+
+def staged_months(spark: SparkSession, staging_folder: str, year: int, months) -> list[int]:
+    """The requested months whose monthly file is present in ``staging_folder``."""
+    from tripmart.sources.trips import monthly_file_name
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    present = []
+    for m in months:
+        path = jvm.org.apache.hadoop.fs.Path(f"{staging_folder.rstrip('/')}/{monthly_file_name(year, m)}")
+        if path.getFileSystem(conf).exists(path):
+            present.append(int(m))
+    return present
+
+
+def load_from_landing(
+    spark: SparkSession,
+    objects: DataFrame,
+    staged: DataFrame,
+    staging_folder: str,
+    wh: Warehouse,
+    year: int = 2022,
+    months=range(1, 13),
+    cfg: RuleConfig = DEFAULT_RULES,
+) -> DataFrame:
+    """Stage landing objects, then rebuild every layer from the staged monthly files.
+
+    Objects are staged once (see :func:`tripmart.plans.landing.stage`); each
+    monthly file present in the staging folder is then read and conformed on
+    its own and the layers are rebuilt.  Returns the per-file load audit.
+    """
+    from tripmart.plans.landing import stage
+    from tripmart.sources.trips import scan_monthly_files
+
+    stage(spark, objects, staged, staging_folder)
+    present = staged_months(spark, staging_folder, year, months)
+    if not present:
+        raise FileNotFoundError(f"no monthly file of {year} is staged in {staging_folder}")
+    return full_rebuild(spark, scan_monthly_files(spark, staging_folder, year, present), wh, cfg)
+
+
+def reload_month(
+    spark: SparkSession,
+    staging_folder: str,
+    wh: Warehouse,
+    year: int,
+    month: int,
+    cfg: RuleConfig = DEFAULT_RULES,
+) -> list[str]:
+    """Reprocess one staged month: replace its raw and trusted rows, refresh refined."""
+    from tripmart.sources.trips import scan_monthly_files
+
+    return reload_files(spark, scan_monthly_files(spark, staging_folder, year, [month]), wh, cfg)
