@@ -128,9 +128,10 @@ def full_rebuild(
     before anything is published), rewrites the refined tables, and registers
     the tables with descriptions and fresh column statistics.
     """
-    raw_counts = load_raw(spark, source, wh, whole_table=True)
-    files = [r[0] for r in raw_counts.select("source_file").collect()]
-    trusted_counts = load_trusted(spark, wh, files, cfg, whole_table=True)
+    # Per-file counts have one row per delivered file: fetched once and reused.
+    raw_counts = load_raw(spark, source, wh, whole_table=True).collect()
+    files = [r["source_file"] for r in raw_counts]
+    trusted_counts = {r["source_file"]: r["rows"] for r in load_trusted(spark, wh, files, cfg, whole_table=True).collect()}
     check_layers(spark, wh)
     run_concurrently(
         [lambda: materialize_refined(spark, wh, cfg)]
@@ -138,16 +139,16 @@ def full_rebuild(
     )
     if register:
         register_tables(spark, wh, layers=False, analyze=())
-    audit = raw_counts.withColumnRenamed("rows", "raw_rows").join(
-        trusted_counts.withColumnRenamed("rows", "trusted_rows"), "source_file", "left"
-    ).fillna(0, ["trusted_rows"])
-    per_file = reports.load_audit_from_counts(audit, with_total=False)
-    # One row per delivered file: small enough to keep as the job's result.
-    rows = per_file.collect()
+    counts = spark.createDataFrame(
+        [(r["source_file"], r["rows"], trusted_counts.get(r["source_file"], 0)) for r in raw_counts],
+        "source_file string, raw_rows bigint, trusted_rows bigint",
+    )
+    rows = reports.load_audit_from_counts(counts, with_total=False).collect()
     raw_total = sum(r["raw_rows"] for r in rows)
     trusted_total = sum(r["trusted_rows"] for r in rows)
     log.info("loaded %s raw rows, %s trusted, %s discarded", raw_total, trusted_total, raw_total - trusted_total)
-    return spark.createDataFrame(rows, per_file.schema)
+    return spark.createDataFrame(rows, "source_file string, raw_rows bigint, trusted_rows bigint, "
+                                 "discarded_rows bigint, discarded_pct decimal(5,2)")
 
 
 def reload_files(
