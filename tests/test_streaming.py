@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from tripmart.deploy import ship_package
 from tripmart.operators import reports

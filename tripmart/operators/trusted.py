@@ -18,7 +18,7 @@ from tripmart.functions.measures import (
     money_overflow,
     whole_short,
 )
-from tripmart.schema import MONEY_COLUMNS, TRUSTED_NAMES
+from tripmart.schema import MONEY_COLUMNS
 from tripmart.session import keep_generated_code_compiled
 from tripmart.sources.trips import file_month_key
 

@@ -18,7 +18,6 @@ from tripmart.operators.stats import distance_summary
 from tripmart.operators.trusted import to_trusted
 from tripmart.plans.warehouse import (
     Warehouse,
-    create_layers,
     read_raw,
     read_table,
     read_trusted,

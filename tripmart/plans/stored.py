@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.config import DEFAULT_RULES
 from tripmart.operators import cleaning, constraints, profiling, reports
 from tripmart.operators.trusted import to_trusted
 from tripmart.sources.conform import to_raw
