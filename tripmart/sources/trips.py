@@ -52,6 +52,9 @@ def number_within_source(df: DataFrame) -> DataFrame:
         "source_file", "_file", F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_offset")
     )
     small = offsets.limit(OFFSETS_BROADCAST_ROWS + 1).collect()
+    if len(small) <= OFFSETS_BROADCAST_ROWS and all(r["_offset"] == 0 for r in small):
+        # Each delivered file sits in one physical file: its row index is already its position.
+        return df.withColumn("source_row", F.col("_row").cast("long")).drop("_file", "_row")
     if len(small) <= OFFSETS_BROADCAST_ROWS:
         side = F.broadcast(df.sparkSession.createDataFrame(small, offsets.schema))
     else:
