@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose output is fully determined.
+"""Expected-result SQL (DuckDB dialect) for the queries whose output is fully determined.
 
 Each constant states what one query returns, over the delivered tables
 registered as views under their own names (``trip_records``,
@@ -37,9 +37,9 @@ def _raw_select(table: str) -> str:
 
 
 # Raw rows with the eight rule outcomes (NULL counted as failure) and elapsed microseconds.
-def _judged(table: str) -> str:
+def _with_outcomes(table: str) -> str:
     return f"""raw AS ({_raw_select(table)}),
-judged AS (
+outcomes AS (
   SELECT *,
     COALESCE(tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL, false) AS r1,
     COALESCE(tpep_dropoff_datetime > tpep_pickup_datetime, false) AS r2,
@@ -62,7 +62,7 @@ def _money(c: str) -> str:
 
 def _trusted(table: str = "trip_records") -> str:
     micros = "(epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime))"
-    return f"""{_judged(table)},
+    return f"""{_with_outcomes(table)},
 trusted AS (
   SELECT
     vendor_id, tpep_pickup_datetime AS start_ts, tpep_dropoff_datetime AS end_ts,
@@ -77,7 +77,7 @@ trusted AS (
     {_money('fare_amount')}, {_money('extra')}, {_money('mta_tax')}, {_money('tip_amount')},
     {_money('tolls_amount')}, {_money('improvement_surcharge')}, {_money('total_amount')},
     {_money('congestion_surcharge')}, {_money('airport_fee')}, source_file
-  FROM judged WHERE r1 AND r2 AND r3 AND r4 AND r5 AND r6 AND r7 AND r8
+  FROM outcomes WHERE r1 AND r2 AND r3 AND r4 AND r5 AND r6 AND r7 AND r8
 )"""
 
 
@@ -117,10 +117,10 @@ def _mean(col: str, places: int = 4, width: int = 14) -> str:
 TOTAL_TRIPS = f"WITH {_trusted()} SELECT COUNT(*) AS trips FROM trusted"
 
 # Rows per file in raw and trusted, with a total row (file NULL).
-LOAD_AUDIT = f"""WITH {_judged('trip_records')},
+LOAD_AUDIT = f"""WITH {_with_outcomes('trip_records')},
 per AS (SELECT source_file, COUNT(*) AS raw_rows,
                COUNT(*) FILTER (WHERE r1 AND r2 AND r3 AND r4 AND r5 AND r6 AND r7 AND r8) AS trusted_rows
-        FROM judged GROUP BY source_file),
+        FROM outcomes GROUP BY source_file),
 allrows AS (SELECT * FROM per UNION ALL
             SELECT NULL, COALESCE(SUM(raw_rows), 0), COALESCE(SUM(trusted_rows), 0) FROM per)
 SELECT source_file, CAST(raw_rows AS BIGINT) AS raw_rows, CAST(trusted_rows AS BIGINT) AS trusted_rows,
@@ -133,29 +133,29 @@ FULL_REBUILD_AUDIT = f"SELECT * FROM ({LOAD_AUDIT}) WHERE source_file IS NOT NUL
 
 LOAD_RAW_COUNTS = "SELECT source_file, COUNT(*) AS rows FROM trip_records GROUP BY source_file"
 
-LOAD_TRUSTED_COUNTS = f"""WITH {_judged('trip_records')}
+LOAD_TRUSTED_COUNTS = f"""WITH {_with_outcomes('trip_records')}
 SELECT source_file, COUNT(*) FILTER (WHERE r1 AND r2 AND r3 AND r4 AND r5 AND r6 AND r7 AND r8) AS rows
-FROM judged GROUP BY source_file"""
+FROM outcomes GROUP BY source_file"""
 
 
 def rule_split_sql(n: int) -> str:
     """Kept and dropped per source file by rule ``n`` alone."""
-    return f"""WITH {_judged('trip_records')}
+    return f"""WITH {_with_outcomes('trip_records')}
 SELECT source_file, COUNT(*) FILTER (WHERE r{n}) AS kept, COUNT(*) FILTER (WHERE NOT r{n}) AS dropped
-FROM judged GROUP BY source_file"""
+FROM outcomes GROUP BY source_file"""
 
 
-DISCARDS_BY_RULE = f"""WITH {_judged('trip_records')},
-tagged AS (SELECT source_file, {_first_rule()} AS first_rule FROM judged)
+DISCARDS_BY_RULE = f"""WITH {_with_outcomes('trip_records')},
+tagged AS (SELECT source_file, {_first_rule()} AS first_rule FROM outcomes)
 SELECT source_file, CAST(first_rule AS INTEGER) AS first_rule, COUNT(*) AS discarded
 FROM tagged WHERE first_rule IS NOT NULL GROUP BY source_file, first_rule"""
 
-DISCARDED_ROWS = f"""WITH {_judged('trip_records')}
+DISCARDED_ROWS = f"""WITH {_with_outcomes('trip_records')}
 SELECT CAST({_first_rule()} AS INTEGER) AS first_rule,
   vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, rate_code_id,
   store_and_fwd_flag, pu_location_id, do_location_id, payment_type, fare_amount, extra, mta_tax, tip_amount,
   tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee, source_file
-FROM judged WHERE NOT (r1 AND r2 AND r3 AND r4 AND r5 AND r6 AND r7 AND r8)"""
+FROM outcomes WHERE NOT (r1 AND r2 AND r3 AND r4 AND r5 AND r6 AND r7 AND r8)"""
 
 DISTANCE_QUARTILES = f"""WITH {_trusted()}
 SELECT 0.25::DOUBLE AS prob, {_quartile('distance_miles', 0.25)} AS miles FROM trusted
@@ -240,12 +240,12 @@ GROUP BY ALL"""
 SCAN_MONTHS = """SELECT * FROM trip_records WHERE source_file IN (
   SELECT printf('yellow_tripdata_2022-%02d.parquet', m) FROM range(1, 13) t(m))"""
 
-SPEED_RULE_CANDIDATES = f"""WITH {_judged('trip_records')},
+SPEED_RULE_CANDIDATES = f"""WITH {_with_outcomes('trip_records')},
 c AS (SELECT source_file, tpep_pickup_datetime AS start_ts, tpep_dropoff_datetime AS end_ts, trip_distance,
              total_amount,
              CAST(trip_distance AS DECIMAL(24,12)) * 3600000000 AS num,
              epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime) AS us
-      FROM judged WHERE r1 AND r2 AND r3 AND r4 AND r5 AND r6 AND r7),
+      FROM outcomes WHERE r1 AND r2 AND r3 AND r4 AND r5 AND r6 AND r7),
 r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY CAST(num AS DOUBLE) / us DESC, start_ts, end_ts, trip_distance,
                                     total_amount NULLS FIRST, source_file) AS rank FROM c)
 SELECT CAST(rank AS INTEGER) AS rank, source_file, start_ts, end_ts, trip_distance, total_amount,
@@ -253,15 +253,15 @@ SELECT CAST(rank AS INTEGER) AS rank, source_file, start_ts, end_ts, trip_distan
 FROM r WHERE rank <= 20"""
 
 REDELIVERY_IMPACT = f"""WITH b AS (
-  WITH {_judged('trip_records')}
+  WITH {_with_outcomes('trip_records')}
   SELECT source_file, COUNT(*) AS raw_rows,
          COUNT(*) FILTER (WHERE r1 AND r2 AND r3 AND r4 AND r5 AND r6 AND r7 AND r8) AS trusted_rows
-  FROM judged GROUP BY source_file),
+  FROM outcomes GROUP BY source_file),
 a AS (
-  WITH {_judged('trip_redeliveries')}
+  WITH {_with_outcomes('trip_redeliveries')}
   SELECT source_file, COUNT(*) AS raw_rows,
          COUNT(*) FILTER (WHERE r1 AND r2 AND r3 AND r4 AND r5 AND r6 AND r7 AND r8) AS trusted_rows
-  FROM judged GROUP BY source_file)
+  FROM outcomes GROUP BY source_file)
 SELECT a.source_file, COALESCE(b.raw_rows, 0) AS raw_before, COALESCE(b.trusted_rows, 0) AS trusted_before,
        a.raw_rows AS raw_after, a.trusted_rows AS trusted_after
 FROM a LEFT JOIN b USING (source_file)"""
@@ -286,11 +286,11 @@ UNION ALL SELECT 'daily_series', COUNT(DISTINCT start_date) FROM trusted"""
 RELOADED_FILE_COUNTS = f"""WITH first AS (SELECT * FROM trip_records
                       WHERE source_file NOT IN (SELECT source_file FROM trip_redeliveries)),
 merged AS (SELECT * FROM first UNION ALL SELECT * FROM trip_redeliveries),
-{_judged('merged')}
+{_with_outcomes('merged')}
 SELECT source_file, source_file IN (SELECT source_file FROM trip_redeliveries) AS reloaded,
        COUNT(*) AS raw_rows,
        COUNT(*) FILTER (WHERE r1 AND r2 AND r3 AND r4 AND r5 AND r6 AND r7 AND r8) AS trusted_rows
-FROM judged GROUP BY source_file"""
+FROM outcomes GROUP BY source_file"""
 
 
 HOURLY_PROFILE = f"""WITH {_trusted()}
