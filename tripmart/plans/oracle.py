@@ -145,6 +145,16 @@ SELECT source_file, COUNT(*) FILTER (WHERE r{n}) AS kept, COUNT(*) FILTER (WHERE
 FROM outcomes GROUP BY source_file"""
 
 
+# Kept and dropped rows per source file for each rule alone.
+RULE_TIMESTAMPS_PRESENT = rule_split_sql(1)
+RULE_END_AFTER_START = rule_split_sql(2)
+RULE_START_IN_PERIOD = rule_split_sql(3)
+RULE_POSITIVE_DISTANCE = rule_split_sql(4)
+RULE_MAX_DISTANCE = rule_split_sql(5)
+RULE_DURATION_BETWEEN = rule_split_sql(6)
+RULE_NONNEGATIVE_TOTAL = rule_split_sql(7)
+RULE_MAX_SPEED = rule_split_sql(8)
+
 DISCARDS_BY_RULE = f"""WITH {_with_outcomes('trip_records')},
 tagged AS (SELECT source_file, {_first_rule()} AS first_rule FROM outcomes)
 SELECT source_file, CAST(first_rule AS INTEGER) AS first_rule, COUNT(*) AS discarded
@@ -389,8 +399,16 @@ def oracle_queries() -> dict[str, str]:
         "payment_mix": PAYMENT_MIX,
         "trusted_column_stats": TRUSTED_COLUMN_STATS,
     }
-    names = ["timestamps_present", "end_after_start", "start_in_period", "positive_distance",
-             "max_distance", "duration_between", "nonnegative_total", "max_speed"]
-    for i, n in enumerate(names, start=1):
-        out[f"rule_{n}"] = rule_split_sql(i)
+    out.update(
+        {
+            "rule_timestamps_present": RULE_TIMESTAMPS_PRESENT,
+            "rule_end_after_start": RULE_END_AFTER_START,
+            "rule_start_in_period": RULE_START_IN_PERIOD,
+            "rule_positive_distance": RULE_POSITIVE_DISTANCE,
+            "rule_max_distance": RULE_MAX_DISTANCE,
+            "rule_duration_between": RULE_DURATION_BETWEEN,
+            "rule_nonnegative_total": RULE_NONNEGATIVE_TOTAL,
+            "rule_max_speed": RULE_MAX_SPEED,
+        }
+    )
     return out
