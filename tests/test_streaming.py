@@ -39,3 +39,19 @@ def test_two_waves_with_restart(spark, data_root, scratch):
     want = sorted(reports.daily_series(expected).collect())
     assert got == want
     assert raw_rows(spark, data_dir).count() == table.count()
+
+
+def test_streamed_keys_continue_each_files_numbering(spark, data_root, scratch):
+    ship_package(spark)
+    data_dir = os.path.join(data_root, "sf0.001")
+    table = spark.read.parquet(f"{data_dir}/trip_records.parquet")
+    arrivals, raw_path = f"{scratch}/arrivals", f"{scratch}/raw"
+    for i, wave in enumerate(table.randomSplit([0.5, 0.5], seed=11)):
+        wave.repartition(3).write.parquet(f"{arrivals}/wave-{i}")
+        stream = ingest.trip_stream(spark, f"{arrivals}/*", files_per_batch=2)
+        ingest.start_raw_ingest(stream, raw_path, f"{scratch}/ckpt").awaitTermination()
+    raw = spark.read.parquet(raw_path)
+    assert raw.count() == table.count()
+    assert raw.select("source_file", "source_row").distinct().count() == raw.count()
+    # Positions grow with the rows delivered, never with the number of batches.
+    assert raw.agg({"source_row": "max"}).first()[0] < table.count()

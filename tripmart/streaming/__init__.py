@@ -6,5 +6,7 @@ any point and restarted without losing or repeating rows.  Appends go through
 dynamic partition overwrite: a batch that is replayed after a failure
 rewrites exactly its own partitions.  Running reports use stateful
 aggregations over bounded keys (days, files and rules) and republish their
-table whole after each batch.
+table whole after each batch.  Streamed rows continue their delivered file's
+row numbering (a small per-file counter table is written after each batch),
+so streamed trip keys follow the same scheme as batch loads.
 """

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.config import DEFAULT_RULES, RuleConfig
-from tripmart.operators.trusted import cast_trusted, clean_trips
+from tripmart.operators.trusted import to_trusted
 from tripmart.schema import SOURCE_TABLE_SCHEMA
 from tripmart.sources.conform import to_raw
 
 BATCH = "ingest_batch"
-# trip_id of a streamed trip: batch id in the high bits, position within the batch below.
-BATCH_SHIFT = 36
+# Per-file row counters of a streamed table live beside its data, in a folder readers skip.
+OFFSETS_FOLDER = "_row_offsets"
+# Fetch the per-file offsets of a micro-batch only up to this many (file, physical file) pairs.
+OFFSETS_FETCH_ROWS = 200_000
 
 
 def trip_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -25,27 +28,62 @@ def trip_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
-# Broadcast the per-file offsets of a micro-batch only up to this many files.
-OFFSETS_BROADCAST_FILES = 200_000
+def previous_offsets(spark: SparkSession, table_path: str, batch_id: int) -> dict[str, int]:
+    """Rows already numbered per source file by the batches before ``batch_id``.
+
+    Each batch records, for the files it held, the next free position after
+    it.  A replayed batch reads only earlier batches, so it numbers its rows
+    exactly as before.
+    """
+    path = f"{table_path}/{OFFSETS_FOLDER}"
+    try:
+        recorded = spark.read.parquet(path)
+    except AnalysisException:
+        return {}  # the first batch: nothing recorded yet
+    latest = recorded.filter(F.col("batch") < batch_id).groupBy("source_file").agg(
+        F.max_by("next_row", "batch").alias("next_row")
+    )
+    return {r["source_file"]: r["next_row"] for r in latest.collect()}
 
 
-def positions_in_batch(batch: DataFrame) -> DataFrame:
-    """``batch_row``: a position unique within one micro-batch, from file spans and row indexes.
+def number_in_stream(batch: DataFrame, table_path: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a micro-batch ``source_row``, continuing its file's numbering.
 
-    The offsets table has one row per arriving file; it is fetched once and
-    broadcast when its size is within bound, and joined with a shuffle
-    otherwise.
+    Returns the numbered rows and the new per-file counters to record once
+    the batch's rows are written.
     """
-    spans = batch.groupBy("_file").agg((F.max("_row") + 1).alias("_span"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = spans.select("_file", F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_offset"))
-    small = offsets.limit(OFFSETS_BROADCAST_FILES + 1).collect()
-    if len(small) <= OFFSETS_BROADCAST_FILES:
-        side = F.broadcast(batch.sparkSession.createDataFrame(small, offsets.schema))
-    else:
-        side = offsets
-    return batch.join(side, "_file").withColumn("batch_row", (F.col("_offset") + F.col("_row")).cast("long")).drop(
-        "_offset"
+    spark = batch.sparkSession
+    spans = batch.groupBy("source_file", "_file").agg((F.max("_row") + 1).alias("_span"))
+    before = Window.partitionBy("source_file").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    within = spans.select(
+        "source_file", "_file", "_span", F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_within")
+    )
+    fetched = within.limit(OFFSETS_FETCH_ROWS + 1).collect()
+    if len(fetched) > OFFSETS_FETCH_ROWS:
+        raise ValueError("a micro-batch holds too many files; lower maxFilesPerTrigger")
+    prev = previous_offsets(spark, table_path, batch_id)
+    rows = [(r["source_file"], r["_file"], prev.get(r["source_file"], 0) + r["_within"]) for r in fetched]
+    offsets = spark.createDataFrame(rows, "source_file string, _file string, _offset long")
+    totals: dict[str, int] = {}
+    for r in fetched:
+        totals[r["source_file"]] = totals.get(r["source_file"], 0) + r["_span"]
+    counters = spark.createDataFrame(
+        [(f, prev.get(f, 0) + n) for f, n in sorted(totals.items())], "source_file string, next_row long"
+    )
+    numbered = batch.join(F.broadcast(offsets), ["source_file", "_file"]).withColumn(
+        "source_row", (F.col("_offset") + F.col("_row")).cast("long")
+    )
+    return numbered.drop("_file", "_row", "_offset"), counters
+
+
+def record_offsets(counters: DataFrame, table_path: str, batch_id: int) -> None:
+    (
+        counters.withColumn("batch", F.lit(batch_id).cast("long"))
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(f"{table_path}/{OFFSETS_FOLDER}")
     )
 
 
@@ -62,20 +100,18 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def raw_batch_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        placed = positions_in_batch(batch).withColumn("source_row", F.col("batch_row"))
-        append_batch(to_raw(placed.drop("_file", "_row", "batch_row")), path, batch_id)
+        numbered, counters = number_in_stream(batch, path, batch_id)
+        append_batch(to_raw(numbered), path, batch_id)
+        record_offsets(counters, path, batch_id)
 
     return write
 
 
 def trusted_batch_writer(path: str, cfg: RuleConfig):
     def write(batch: DataFrame, batch_id: int) -> None:
-        placed = positions_in_batch(batch)
-        raw = to_raw(placed.withColumn("source_row", F.col("batch_row")).drop("_file", "_row", "batch_row"))
-        kept = clean_trips(raw, cfg).withColumn(
-            "trip_id", F.lit(batch_id).cast("long") * F.lit(1 << BATCH_SHIFT) + F.col("source_row")
-        )
-        append_batch(cast_trusted(kept), path, batch_id)
+        numbered, counters = number_in_stream(batch, path, batch_id)
+        append_batch(to_trusted(to_raw(numbered), cfg, with_ids=True), path, batch_id)
+        record_offsets(counters, path, batch_id)
 
     return write
 
