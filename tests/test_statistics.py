@@ -90,3 +90,31 @@ def test_fare_fit_not_unique(spark):
     assert r["trips"] == 9 and r["intercept"] is None and r["r2"] is None
     r = fare_plausibility_model(spark.createDataFrame(collinear[:2], schema)).first()
     assert r["trips"] == 2 and r["per_mile"] is None
+
+
+def _within_rank_error(values, v, p):
+    n = len(values)
+    return any(abs(i + 1 - p * n) <= 0.01 * n + 1 for i, x in enumerate(values) if x == v)
+
+
+@pytest.mark.parametrize("query, key, probs", [
+    ("approx_daily_median_distance", "date", {"median_miles": 0.5}),
+    ("approx_monthly_quartiles", "source_file", {"q1_miles": 0.25, "median_miles": 0.5, "q3_miles": 0.75}),
+])
+def test_approximate_reports_on_the_trip_table(spark, data_root, query, key, probs):
+    import os
+
+    from tripmart.plans import questions
+    from tripmart.plans.inputs import trusted_trips
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    trusted = trusted_trips(spark, data_dir)
+    group = "start_date" if key == "date" else key
+    values = {}
+    for r in trusted.select(group, "distance_miles").collect():
+        values.setdefault(r[0], []).append(r[1])
+    for r in getattr(questions, query)(spark, data_dir).collect():
+        vs = sorted(values[r[key]])
+        assert r["trips"] == len(vs)
+        for col, p in probs.items():
+            assert _within_rank_error(vs, r[col], p), (r[key], col)
