@@ -113,6 +113,9 @@ def _mean(col: str, places: int = 4, width: int = 14) -> str:
     return _round_ratio(f"SUM(CAST({col} * 100 AS HUGEINT))", "COUNT(*) * 100", places, width)
 
 
+# Trusted trips without their key (the key is open): every column of the trusted layer but trip_id.
+TRUSTED_TRIPS_WITHOUT_KEY = f"WITH {_trusted()} SELECT * FROM trusted"
+
 # Question 1: trusted trips.
 TOTAL_TRIPS = f"WITH {_trusted()} SELECT COUNT(*) AS trips FROM trusted"
 
