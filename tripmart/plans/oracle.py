@@ -116,6 +116,37 @@ def _mean(col: str, places: int = 4, width: int = 14) -> str:
 # Trusted trips without their key (the key is open): every column of the trusted layer but trip_id.
 TRUSTED_TRIPS_WITHOUT_KEY = f"WITH {_trusted()} SELECT * FROM trusted"
 
+# Raw rows without their load time (open).
+RAW_ROWS_WITHOUT_LOAD_TIME = _raw_select("trip_records")
+
+# Question 1's stored answer without its computation time (open).
+VOLUME_SUMMARY_WITHOUT_TIME = f"""WITH {_with_outcomes('trip_records')},
+c AS (SELECT COUNT(*) AS raw_rows,
+             COUNT(*) FILTER (WHERE r1 AND r2 AND r3 AND r4 AND r5 AND r6 AND r7 AND r8) AS trusted_rows
+      FROM outcomes)
+SELECT raw_rows, trusted_rows, raw_rows - trusted_rows AS discarded_rows,
+       CASE WHEN raw_rows = 0 THEN NULL
+            ELSE {_round_ratio('(raw_rows - trusted_rows) * 100', 'raw_rows', 4, 7)} END AS discarded_pct
+FROM c"""
+
+# Question 2 for 17 June 2022 without its computation time (open).
+DAY_ACTIVITY_WITHOUT_TIME = f"""WITH {_trusted()}
+SELECT DATE '2022-06-17' AS reference_date,
+       COUNT(*) FILTER (WHERE start_date = DATE '2022-06-17') AS started,
+       COUNT(*) FILTER (WHERE end_date = DATE '2022-06-17') AS ended,
+       COUNT(*) FILTER (WHERE start_date = DATE '2022-06-17' AND end_date = DATE '2022-06-17') AS started_and_ended
+FROM trusted"""
+
+# Question 3's stored answer without the trip key (the key only breaks ties between identical trips).
+LONGEST_TRIPS_WITHOUT_KEY = f"""WITH {_trusted()},
+d AS (SELECT 'distance' AS criterion, start_date, start_ts, end_ts, distance_miles, distance_km, duration_minutes,
+             total_amount FROM trusted
+      ORDER BY distance_miles DESC, start_ts, end_ts, distance_km, total_amount LIMIT 1),
+m AS (SELECT 'duration' AS criterion, start_date, start_ts, end_ts, distance_miles, distance_km, duration_minutes,
+             total_amount FROM trusted
+      ORDER BY duration_minutes DESC, start_ts, distance_miles, distance_km, total_amount LIMIT 1)
+SELECT * FROM d UNION ALL SELECT * FROM m"""
+
 # Question 1: trusted trips.
 TOTAL_TRIPS = f"WITH {_trusted()} SELECT COUNT(*) AS trips FROM trusted"
 
