@@ -147,6 +147,25 @@ m AS (SELECT 'duration' AS criterion, start_date, start_ts, end_ts, distance_mil
       ORDER BY duration_minutes DESC, start_ts, distance_miles, distance_km, total_amount LIMIT 1)
 SELECT * FROM d UNION ALL SELECT * FROM m"""
 
+# Trusted trips starting or ending on 17 June 2022, without their key.
+TRIPS_TOUCHING_DAY_WITHOUT_KEY = f"""SELECT * FROM ({TRUSTED_TRIPS_WITHOUT_KEY})
+WHERE start_date = DATE '2022-06-17' OR end_date = DATE '2022-06-17'"""
+
+# The single longest trip by distance, and by duration, without the key.
+LONGEST_BY_DISTANCE_WITHOUT_KEY = f"""SELECT * EXCLUDE (criterion) FROM ({LONGEST_TRIPS_WITHOUT_KEY})
+WHERE criterion = 'distance'"""
+LONGEST_BY_DURATION_WITHOUT_KEY = f"""SELECT * EXCLUDE (criterion) FROM ({LONGEST_TRIPS_WITHOUT_KEY})
+WHERE criterion = 'duration'"""
+
+# The ten longest trips by distance, ranked, without the key.
+TOP10_LONGEST_BY_DISTANCE_WITHOUT_KEY = f"""WITH {_trusted()}
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY distance_miles DESC, start_ts, end_ts, distance_km, total_amount) AS INTEGER)
+         AS rank,
+       start_date, start_ts, end_ts, distance_miles, distance_km, duration_minutes, total_amount
+FROM trusted
+ORDER BY distance_miles DESC, start_ts, end_ts, distance_km, total_amount
+LIMIT 10"""
+
 # Question 1: trusted trips.
 TOTAL_TRIPS = f"WITH {_trusted()} SELECT COUNT(*) AS trips FROM trusted"
 
@@ -219,7 +238,7 @@ FROM trusted GROUP BY start_date"""
 
 DAILY_SERIES_ORDERED = DAILY_SERIES + " ORDER BY date"
 
-DISTANCE_STATS_NO_TIME = f"""WITH {_trusted()}
+DISTANCE_STATS_WITHOUT_TIME = f"""WITH {_trusted()}
 SELECT COUNT(*) AS trips, {_mean('distance_miles')} AS mean_miles, {_stddev('distance_miles')} AS stddev_miles,
   MIN(distance_miles) AS min_miles, {_quartile('distance_miles', 0.25)} AS q1_miles,
   {_quartile('distance_miles', 0.5)} AS median_miles, {_quartile('distance_miles', 0.75)} AS q3_miles,
