@@ -186,3 +186,19 @@ def test_load_from_landing_and_reload_month(spark, data_root, scratch):
     loads.reload_month(spark, f"{scratch}/stage", wh, 2022, 3)
     assert read_raw(spark, wh).count() == before
     assert read_raw(spark, wh, ["yellow_tripdata_2022-04.parquet"]).filter(F.col("airport_fee").isNotNull()).count() == 0
+
+
+def test_constraint_violations_stop_publishing(spark):
+    from tripmart.operators import constraints
+
+    trusted = to_trusted(to_raw(trip_table(spark, [good(), good(miles=4.0), good(miles=5.0)])))
+    clean = constraints.check_constraints(trusted, reports.daily_series(trusted))
+    assert {r["violations"] for r in constraints.enforce(clean).collect()} == {0}
+    # Made-up damage for the test: one repeated key and one missing distance.
+    broken = trusted.withColumn("trip_id", F.lit(7).cast("long")).withColumn(
+        "distance_km", F.when(F.col("distance_miles") > 4, F.lit(None)).otherwise(F.col("distance_km"))
+    )
+    report = {r["constraint"]: r["violations"] for r in constraints.check_constraints(broken, reports.daily_series(broken)).collect()}
+    assert report["unique:trip_id"] == 2 and report["not_null:distance_km"] == 1 and report["unique:date"] == 0
+    with pytest.raises(constraints.ConstraintViolation, match="unique:trip_id=2"):
+        constraints.enforce(constraints.check_constraints(broken, reports.daily_series(broken)))
