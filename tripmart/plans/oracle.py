@@ -20,7 +20,7 @@ RAW_DOUBLES = [
 ]
 
 
-def _raw_select(table: str) -> str:
+def _raw_select(table: str, keep: tuple[str, ...] = ()) -> str:
     def d(c: str, alias: str | None = None) -> str:
         # NaN is tested through its text form: DuckDB may prune isnan() filters by column statistics.
         return f"CASE WHEN lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE CAST({c} AS DOUBLE) END AS {alias or c}"
@@ -32,13 +32,13 @@ def _raw_select(table: str) -> str:
     CAST(DOLocationID AS INTEGER) AS do_location_id, CAST(payment_type AS DOUBLE) AS payment_type,
     {d('fare_amount')}, {d('extra')}, {d('mta_tax')}, {d('tip_amount')}, {d('tolls_amount')},
     {d('improvement_surcharge')}, {d('total_amount')}, {d('congestion_surcharge')}, {d('airport_fee')},
-    source_file
+    source_file{"".join(", " + k for k in keep)}
   FROM {table}"""
 
 
 # Raw rows with the eight rule outcomes (NULL counted as failure) and elapsed microseconds.
-def _with_outcomes(table: str) -> str:
-    return f"""raw AS ({_raw_select(table)}),
+def _with_outcomes(table: str, keep: tuple[str, ...] = ()) -> str:
+    return f"""raw AS ({_raw_select(table, keep)}),
 outcomes AS (
   SELECT *,
     COALESCE(tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL, false) AS r1,
@@ -418,6 +418,26 @@ def _column_stats_sql() -> str:
 TRUSTED_COLUMN_STATS = _column_stats_sql()
 
 
+# Extra copies of identical rows per file, among raw rows and among trusted trips.
+DUPLICATE_IMPACT = f"""WITH {_with_outcomes('trip_records')},
+per AS (SELECT source_file, COUNT(*) AS raw_rows,
+               COUNT(*) FILTER (WHERE r1 AND r2 AND r3 AND r4 AND r5 AND r6 AND r7 AND r8) AS trusted_rows
+        FROM outcomes GROUP BY source_file),
+rep AS (SELECT *, COUNT(*) AS copies FROM trip_records GROUP BY ALL HAVING COUNT(*) > 1),
+rep_outcomes AS (
+  WITH {_with_outcomes('rep', ('copies',))} SELECT source_file, copies - 1 AS extra,
+       r1 AND r2 AND r3 AND r4 AND r5 AND r6 AND r7 AND r8 AS ok FROM outcomes),
+extra AS (SELECT source_file, SUM(extra) AS extra_raw, SUM(CASE WHEN ok THEN extra ELSE 0 END) AS extra_trusted
+          FROM rep_outcomes GROUP BY source_file)
+SELECT per.source_file, per.raw_rows, per.trusted_rows,
+       CAST(COALESCE(extra.extra_raw, 0) AS BIGINT) AS extra_raw_copies,
+       CAST(COALESCE(extra.extra_trusted, 0) AS BIGINT) AS extra_trusted_copies,
+       CASE WHEN per.trusted_rows = 0 THEN CAST(0 AS DECIMAL(5,2))
+            ELSE {_round_ratio('COALESCE(extra.extra_trusted, 0) * 100', 'per.trusted_rows', 2, 5)} END
+         AS extra_trusted_pct
+FROM per LEFT JOIN extra USING (source_file)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query whose output is fully determined."""
     out = {
@@ -451,6 +471,7 @@ def oracle_queries() -> dict[str, str]:
         "zone_pair_volume": ZONE_PAIR_VOLUME,
         "payment_mix": PAYMENT_MIX,
         "trusted_column_stats": TRUSTED_COLUMN_STATS,
+        "duplicate_impact": DUPLICATE_IMPACT,
     }
     out.update(
         {

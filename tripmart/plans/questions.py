@@ -240,3 +240,38 @@ def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("raw_after").cast("long"),
         F.col("trusted_after").cast("long"),
     )
+
+
+def duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: raw rows, trusted trips, and how many of each are extra copies.
+
+    An extra copy is each occurrence of an identical row beyond its first.
+    Repeated rows come from the two-phase hash detection, so full rows are
+    never shuffled; the plausibility rules run once per repeated row and are
+    weighted by its copies.
+    """
+    from tripmart.functions import rules
+    from tripmart.functions.exact import WHOLE, round_ratio
+    from tripmart.sources.conform import coerce_raw_types, rename_columns
+
+    counts = reports.counts_by_file(raw_rows(spark, data_dir))
+    repeated = profiling.repeated_raw_rows(source_rows(spark, data_dir))
+    judged = coerce_raw_types(rename_columns(repeated), keep=("source_file", "copies")).select(
+        "source_file", (F.col("copies") - 1).alias("_extra"), rules.all_rules().alias("_trusted")
+    )
+    extra = judged.groupBy("source_file").agg(
+        F.sum("_extra").alias("extra_raw_copies"),
+        F.sum(F.when(F.col("_trusted"), F.col("_extra")).otherwise(0)).alias("extra_trusted_copies"),
+    )
+    joined = counts.join(extra, "source_file", "left")
+    extra_trusted = F.coalesce(F.col("extra_trusted_copies"), F.lit(0)).cast("long")
+    return joined.select(
+        "source_file",
+        F.col("raw_rows").cast("long"),
+        F.col("trusted_rows").cast("long"),
+        F.coalesce(F.col("extra_raw_copies"), F.lit(0)).cast("long").alias("extra_raw_copies"),
+        extra_trusted.alias("extra_trusted_copies"),
+        F.coalesce(
+            round_ratio(extra_trusted.cast(WHOLE) * 100, F.col("trusted_rows"), 2, 5), F.lit(0).cast("decimal(5,2)")
+        ).alias("extra_trusted_pct"),
+    )
