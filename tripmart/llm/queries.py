@@ -12,6 +12,8 @@ from tripmart.llm.mixing import mix_sources
 from tripmart.llm.packing import pack_documents, vocabulary
 from tripmart.llm.secret_scan import report_secrets
 from tripmart.llm.tables import read_table
+from tripmart.llm.warc import read_archives, write_archives
+from tripmart.plans.workspace import fresh_root
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +51,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is allowed, by rules or by its host's place among the links."""
     return judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back, with the digest of what came back."""
+    folder = fresh_root(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return read_archives(spark, folder).drop("payload")
