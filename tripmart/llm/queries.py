@@ -11,6 +11,7 @@ from tripmart.llm.language import identify_languages, language_samples
 from tripmart.llm.mixing import mix_sources
 from tripmart.llm.packing import pack_documents, vocabulary
 from tripmart.llm.secret_scan import report_secrets
+from tripmart.llm.set_join import join_similar
 from tripmart.llm.tables import read_table
 from tripmart.llm.warc import read_archives, write_archives
 from tripmart.plans.workspace import fresh_root
@@ -58,3 +59,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_root(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), folder)
     return read_archives(spark, folder).drop("payload")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word shingles."""
+    return join_similar(read_table(spark, data_dir, "documents"))
