@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
@@ -132,10 +132,6 @@ def _lookup_keys(sets: DataFrame, heavy: int, percent: int) -> DataFrame:
     return light.unionByName(single)
 
 
-def _needed_overlap(a: Column, b: Column, percent: int) -> Column:
-    return F.ceil((a + b) * percent / (100 + percent))
-
-
 def _whole_sets(docs: DataFrame, words: int, needed: DataFrame) -> DataFrame:
     """(set_key, shingles) of the needed sets, each read from the one document that stands for it."""
     bit = F.pmod("doc_id", F.lit(NEEDED_BITS)) + 1  # the bitmap functions count from 1
@@ -159,26 +155,44 @@ def _whole_sets(docs: DataFrame, words: int, needed: DataFrame) -> DataFrame:
     return map_batches(docs, run, "doc_id long, set_key long, shingles array<long>").join(needed, ["doc_id", "set_key"]).drop("doc_id")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of sets that are similar enough."""
+def _similar(pairs: DataFrame, docs: DataFrame, words: int, standing: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) of sets that are similar enough; only their documents are read again."""
+    pairs = stored(pairs, "pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    sets = stored(_whole_sets(docs, words, standing.join(paired, "set_key", "left_semi")), "whole-sets")
     first, second = (sets.select(F.col("set_key").alias(name), F.col("shingles").alias(f"{name}_shingles")) for name in "ab")
     both = F.size(F.array_intersect("a_shingles", "b_shingles"))
     either = F.size("a_shingles") + F.size("b_shingles") - both
-    return pairs.join(first, "a").join(second, "b").where(both * 100 >= either * percent).select("a", "b")
+    return stored(pairs.join(first, "a").join(second, "b").where(both * 100 >= either * percent).select("a", "b"), "links")
 
 
-def _compared_with_centre(keys: DataFrame) -> DataFrame:
-    """For each set, the most central of the sets it meets: pairs (a, b)."""
-    best = keys.groupBy("key").agg(F.max(F.struct("central", "set_key")).alias("centre"))
+def _may_be_similar(met_pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that can still be similar, from one row for each key they share.
+
+    The rows have a and b, their sizes, how many of their shingles others have at all (reach), and
+    whether the key is a single shingle. Whichever set's first shingles end earlier in the common order,
+    its later ones are the only ones the two can share besides the first ones they both have.
+    """
+    needed = F.ceil((F.col("a_n") + F.col("b_n")) * percent / (100 + percent))
+    later = F.greatest(F.ceil(F.col("a_n") * percent / 100), F.ceil(F.col("b_n") * percent / 100)) - 1
     return (
-        keys.join(best, "key")
-        .where("set_key <> centre.set_key")
-        .groupBy("set_key")
-        .agg(F.max("centre").alias("centre"))
-        .select(F.col("set_key").alias("a"), F.col("centre.set_key").alias("b"))
+        met_pairs.where(F.least("a_reach", "b_reach") >= needed)
+        .groupBy("a", "b")
+        .agg(F.count(F.when(F.col("single"), 1)).alias("met"), F.first(needed - later).alias("least"))
+        .where("met = 0 or met >= least")
     )
 
 
+def _with_centre(keys: DataFrame, percent: int) -> DataFrame:
+    """For each set, the one it meets most among the most central sets of its keys: pairs (a, b)."""
+    best = keys.groupBy("key").agg(F.max(F.struct("central", "set_key", "n", "reach")).alias("centre"))
+    met = keys.join(best, "key").where("set_key <> centre.set_key").select(
+        F.col("set_key").alias("a"), F.col("n").alias("a_n"), F.col("reach").alias("a_reach"), "single",
+        F.col("centre.set_key").alias("b"), F.col("centre.n").alias("b_n"), F.col("centre.reach").alias("b_reach"),
+    )
+    return _may_be_similar(met, percent).groupBy("a").agg(F.max(F.struct("met", "b")).alias("most")).select("a", F.col("most.b").alias("b"))
+
+
 def _still_apart(keys: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that share a key, lie in different groups, and may be similar by what is known of them."""
     grouped = stored(
@@ -197,19 +211,8 @@ def _still_apart(keys: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     right = grouped.select(
         "key", F.col("set_key").alias("b"), F.col("n").alias("b_n"), F.col("reach").alias("b_reach"), F.col("component").alias("b_component")
     )
-    a_n, b_n = F.col("a_n"), F.col("b_n")
-    needed = _needed_overlap(a_n, b_n, percent)
-    # A shingle after the first ones of the one set can't be among the first of the other, or the other way round.
-    later = F.greatest(F.ceil(a_n * percent / 100), F.ceil(b_n * percent / 100)) - 1
-    return (
-        left.join(right, "key")
-        .where("a_component <> b_component and (b_component = main or a < b)")
-        .where(F.least("a_reach", "b_reach") >= needed)
-        .groupBy("a", "b")
-        .agg(F.count(F.when(F.col("single"), 1)).alias("met"), F.first(needed - later).alias("least"))
-        .where("met = 0 or met >= least")
-        .select("a", "b")
-    )
+    met = left.join(right, "key").where("a_component <> b_component and (b_component = main or a < b)")
+    return _may_be_similar(met, percent).select("a", "b")
 
 
 def join_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) -> DataFrame:
@@ -224,7 +227,7 @@ def join_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     read = stored(_read_sets(docs, shingle_words), "document-sets")
     documents = read.where("shingle is null").select("doc_id", "set_key", "n")
-    standing = documents.where("n > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    standing = stored(documents.where("n > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "standing")
     frequent = read.where("shingle is not null").groupBy("shingle").agg(F.sum("count").alias("count"))
     sets = stored(
         _first_shingles(docs, shingle_words, percent, frequent).join(standing, ["doc_id", "set_key"]).dropDuplicates(["doc_id", "set_key"]), "first-shingles"
@@ -244,10 +247,9 @@ def join_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     alone = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - F.col("met")
     known = known.select("set_key", "central", F.when(F.col("size") * 100 >= heavy * percent, F.col("size") - alone).otherwise(F.col("size")).alias("reach"))
     keys = stored(keys.join(known, "set_key"), "central-keys")
-    whole = stored(_whole_sets(docs, shingle_words, standing.join(known, "set_key", "left_semi")), "whole-sets")
-    links = stored(_similar(_compared_with_centre(keys), whole, percent), "links")
+    links = _similar(_with_centre(keys, percent), docs, shingle_words, standing, percent)
     apart = _still_apart(keys, connected_components(links), percent)
-    links = links.unionByName(_similar(apart, whole, percent))
+    links = links.unionByName(_similar(apart, docs, shingle_words, standing, percent))
     groups = connected_components(links).withColumnRenamed("node", "set_key")
     named = standing.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
