@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,18 +84,16 @@ def _in_ranges(docs: DataFrame) -> DataFrame:
     firsts = ids.repartitionByRange(ranges, "doc_id").groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("first"))
     starts = np.sort(np.array([row["first"] for row in firsts.collect()], dtype=np.int64))
 
-    def place(batches: Iterator) -> Iterator:
-        import pandas as pd
-
+    @F.pandas_udf("long")
+    def place(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for ids in batches:
             found = np.searchsorted(starts, ids.to_numpy(), side="right") - 1
             yield pd.Series(2 * found + (starts[found] == ids.to_numpy()))
 
-    code = F.pandas_udf(place, "long", functionType=F.PandasUDFType.SCALAR_ITER)("doc_id")
     own = F.struct(F.shiftright("code", 1).alias("range"), F.lit(0).alias("guard"))
     before = F.struct(F.pmod(F.shiftright("code", 1) - 1, F.lit(max(1, len(starts)))).alias("range"), F.lit(1).alias("guard"))
     return (
-        docs.withColumn("code", code)
+        docs.withColumn("code", place("doc_id"))
         .withColumn("place", F.explode(F.when(F.col("code") % 2 == 1, F.array(own, before)).otherwise(F.array(own))))
         .select("place.range", "place.guard", "doc_id", "text")
         .repartition("range")

@@ -10,6 +10,7 @@ from tripmart.llm.host_trust import judge_urls
 from tripmart.llm.language import identify_languages, language_samples
 from tripmart.llm.mixing import mix_sources
 from tripmart.llm.packing import pack_documents, vocabulary
+from tripmart.llm.search import search
 from tripmart.llm.secret_scan import report_secrets
 from tripmart.llm.set_join import join_similar
 from tripmart.llm.tables import read_table
@@ -64,3 +65,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word shingles."""
     return join_similar(read_table(spark, data_dir, "documents"))
+
+
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents nearest to every twentieth document's whole text, among all documents."""
+    docs = read_table(spark, data_dir, "documents")
+    return search(docs, docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text"))
