@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
@@ -27,6 +27,8 @@ from tripmart.llm.tables import map_batches, stored
 
 #: The most frequent shingles, by which the common order is set. Their number affects speed, not results.
 FREQUENT_SHINGLES = 100_000
+#: Cost of comparing two rows of one list, where moving a row to its list costs 1.
+COMPARISON_COST = 0.01
 #: Bits that tell which documents' whole sets are needed. A document that shares a bit is read in vain, no more.
 NEEDED_BITS = 2**23
 
@@ -166,31 +168,26 @@ def _similar(pairs: DataFrame, docs: DataFrame, words: int, standing: DataFrame,
     return stored(pairs.join(first, "a").join(second, "b").where(both * 100 >= either * percent).select("a", "b"), "links")
 
 
-def _may_be_similar(met_pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that can still be similar, from one row for each key they share.
+def _least_shared(percent: int) -> Column:
+    """How many of their first shingles two similar sets of sizes a_n and b_n share at least.
 
-    The rows have a and b, their sizes, how many of their shingles others have at all (reach), and
-    whether the key is a single shingle. Whichever set's first shingles end earlier in the common order,
-    its later ones are the only ones the two can share besides the first ones they both have.
+    Whichever set's first shingles end earlier in the common order, its later ones are the only
+    ones the two can share besides the first ones they both have.
     """
     needed = F.ceil((F.col("a_n") + F.col("b_n")) * percent / (100 + percent))
     later = F.greatest(F.ceil(F.col("a_n") * percent / 100), F.ceil(F.col("b_n") * percent / 100)) - 1
-    return (
-        met_pairs.where(F.least("a_reach", "b_reach") >= needed)
-        .groupBy("a", "b")
-        .agg(F.count(F.when(F.col("single"), 1)).alias("met"), F.first(needed - later).alias("least"))
-        .where("met = 0 or met >= least")
-    )
+    return needed - later
 
 
 def _with_centre(keys: DataFrame, percent: int) -> DataFrame:
     """For each set, the one it meets most among the most central sets of its keys: pairs (a, b)."""
-    best = keys.groupBy("key").agg(F.max(F.struct("central", "set_key", "n", "reach")).alias("centre"))
+    best = keys.groupBy("key").agg(F.max(F.struct("central", "set_key", "n")).alias("centre"))
     met = keys.join(best, "key").where("set_key <> centre.set_key").select(
-        F.col("set_key").alias("a"), F.col("n").alias("a_n"), F.col("reach").alias("a_reach"), "single",
-        F.col("centre.set_key").alias("b"), F.col("centre.n").alias("b_n"), F.col("centre.reach").alias("b_reach"),
+        F.col("set_key").alias("a"), F.col("n").alias("a_n"), "single", F.col("centre.set_key").alias("b"), F.col("centre.n").alias("b_n")
     )
-    return _may_be_similar(met, percent).groupBy("a").agg(F.max(F.struct("met", "b")).alias("most")).select("a", F.col("most.b").alias("b"))
+    counted = met.groupBy("a", "b").agg(F.count(F.when(F.col("single"), 1)).alias("met"), F.first(_least_shared(percent)).alias("least"))
+    most = counted.where("met = 0 or met >= least").groupBy("a").agg(F.max(F.struct("met", "b")).alias("most"))
+    return most.select("a", F.col("most.b").alias("b"))
 
 
 def _still_apart(keys: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -206,13 +203,23 @@ def _still_apart(keys: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         .select("key", F.col("main.component").alias("main"))
     )
     left = mixed.join(grouped, "key").where("component <> main").select(
-        "key", "main", "single", F.col("set_key").alias("a"), F.col("n").alias("a_n"), F.col("reach").alias("a_reach"), F.col("component").alias("a_component")
+        "key", "main", "single", F.col("set_key").alias("a"), F.col("n").alias("a_n"), F.col("spare").alias("a_spare"), F.col("component").alias("a_component")
     )
     right = grouped.select(
-        "key", F.col("set_key").alias("b"), F.col("n").alias("b_n"), F.col("reach").alias("b_reach"), F.col("component").alias("b_component")
+        "key", F.col("set_key").alias("b"), F.col("n").alias("b_n"), F.col("spare").alias("b_spare"), F.col("component").alias("b_component")
+    )
+    # Of the first shingles that two similar sets share, the rarer half have at least as many more common ones
+    # beside them as the other half. Counting only these spares the longest lists, where near copies all meet.
+    least = _least_shared(percent)
+    half = F.ceil(least / 2)
+    enough = ~F.col("single") | (half <= F.least("a_spare", "b_spare"))
+    apart = F.expr("a_component <> b_component and (b_component = main or a < b)")
+    met = left.join(right, "key").where(apart & enough).groupBy("a", "b")
+    counted = met.agg(
+        F.count(F.when(F.col("single"), 1)).alias("met"), F.count(F.when(~F.col("single"), 1)).alias("met_pairs"), F.first(least).alias("least")
     )
-    met = left.join(right, "key").where("a_component <> b_component and (b_component = main or a < b)")
-    return _may_be_similar(met, percent).select("a", "b")
+    # Light sets have one more first shingle, and meet in every pair of those that they share.
+    return counted.where("met >= least - ceil(least / 2) + 1 or met_pairs >= least * (least + 1) / 2").select("a", "b")
 
 
 def join_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) -> DataFrame:
@@ -234,19 +241,15 @@ def join_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     )
     first = F.size("first")
     costs = sets.groupBy(F.floor(F.log2("n")).cast("int").alias("band")).agg(
-        F.sum(first * (first - 1) / 2).alias("light"), F.sum(first + F.col("scan")).alias("heavy")
+        F.sum(first * (first - 1) / 2).alias("light"), F.sum(first + F.col("scan") * COMPARISON_COST).alias("heavy")
     )
     heavy = heavy_size([tuple(row) for row in costs.collect()])
     keys = _lookup_keys(sets, heavy, percent)
     lengths = keys.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
     keys = stored(keys.join(lengths, "key"), "shared-keys")
-    # First shingles that no other set has can't be shared: they limit how much the rest can be.
-    known = keys.groupBy("set_key").agg(
-        F.sum("length").alias("central"), F.count(F.when(F.col("single"), 1)).alias("met"), F.first("n").alias("size")
-    )
-    alone = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - F.col("met")
-    known = known.select("set_key", "central", F.when(F.col("size") * 100 >= heavy * percent, F.col("size") - alone).otherwise(F.col("size")).alias("reach"))
-    keys = stored(keys.join(known, "set_key"), "central-keys")
+    central = keys.groupBy("set_key").agg(F.sum("length").alias("central"))
+    commoner = Window.partitionBy("set_key", "single").orderBy(F.desc("length"), F.desc("key"))
+    keys = stored(keys.withColumn("spare", F.row_number().over(commoner)).join(central, "set_key"), "central-keys")
     links = _similar(_with_centre(keys, percent), docs, shingle_words, standing, percent)
     apart = _still_apart(keys, connected_components(links), percent)
     links = links.unionByName(_similar(apart, docs, shingle_words, standing, percent))
