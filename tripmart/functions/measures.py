@@ -72,21 +72,14 @@ MONEY_OVERFLOW = 99_999_999.995
 
 
 def money_2dp(c: Column) -> Column:
-    """An amount as decimal(10,2), or NULL if it does not fit (see :func:`money_overflow`).
+    """An amount as decimal(10,2); one that does not fit fails the job.
 
-    Amounts in whole cents take the 64-bit path; others are cast, which
-    rounds the double's shortest decimal form half up in one step.
+    The check is part of the amount itself, so every report that reads the
+    amount makes it, whatever other columns are pruned.  Amounts in whole
+    cents take the 64-bit path; others are cast, which rounds the double's
+    shortest decimal form half up in one step.
     """
     k, ok = fixed_point(c, 2)
     value = F.when(ok, from_hundredths(k, 12)).otherwise(c.try_cast("decimal(12,2)"))
-    return F.when(F.abs(c) < F.lit(MONEY_OVERFLOW), value.cast(MONEY_TYPE))
-
-
-def money_overflow(columns: list[str]) -> Column:
-    """True when any of the amounts is too large for decimal(10,2)."""
-    return F.greatest(*[F.abs(F.col(c)) for c in columns]) >= F.lit(MONEY_OVERFLOW)
-
-
-def fail_on(condition: Column, message: str, passthrough: Column) -> Column:
-    """``passthrough`` (a string column), but the job fails on a row where ``condition`` holds."""
-    return F.when(condition, F.raise_error(F.lit(message)).cast("string")).otherwise(passthrough)
+    too_large = F.raise_error(F.lit("an amount does not fit decimal(10,2)")).cast(MONEY_TYPE)
+    return F.when(F.abs(c) < F.lit(MONEY_OVERFLOW), value.cast(MONEY_TYPE)).when(c.isNotNull(), too_large)

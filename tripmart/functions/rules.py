@@ -89,8 +89,9 @@ def max_speed(cfg: RuleConfig = DEFAULT_RULES) -> Column:
     """
     e = elapsed()
     k, ok = fixed_point(F.col(DISTANCE), 3)
-    lhs = (exact_decimal(F.col(DISTANCE), 24, 12) * F.lit(3600 * MICROS)).cast("decimal(38,12)")
-    rhs = (F.lit(cfg.max_mph) * e.cast("decimal(20,0)")).cast("decimal(38,12)")
+    # 17 places hold every digit of a distance of a mile or more; the product needs all 38 digits.
+    lhs = exact_decimal(F.col(DISTANCE), 27, 17) * F.lit(3600 * MICROS).cast("decimal(10,0)")
+    rhs = (F.lit(cfg.max_mph) * e.cast("decimal(20,0)")).cast("decimal(38,17)")
     exact = lhs <= rhs
     mph = cfg.max_mph
     if mph == mph.to_integral_value() and 0 < mph <= 500:

@@ -34,10 +34,6 @@ def canonical(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
-# Candidate row hashes are broadcast only up to this many.
-CANDIDATE_BROADCAST_ROWS = 1_000_000
-
-
 def repeated_raw_rows(source: DataFrame) -> DataFrame:
     """Distinct source rows (all 20 columns) that occur more than once, with their copies.
 
@@ -54,14 +50,7 @@ def repeated_raw_rows(source: DataFrame) -> DataFrame:
     row_hash = F.xxhash64(*[canonical(F.col(c), types[c]) for c in cols]).alias("_h")
     hashed = source.select(*cols, row_hash)
     repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
-    # A bounded fetch: up to a million 8-byte hashes are broadcast as they are, so the
-    # hash counts are not computed twice; a larger set is joined with a shuffle instead.
-    fetched = repeated.limit(CANDIDATE_BROADCAST_ROWS + 1).collect()
-    if len(fetched) <= CANDIDATE_BROADCAST_ROWS:
-        side = F.broadcast(source.sparkSession.createDataFrame(fetched, "_h long"))
-    else:
-        side = repeated
-    candidates = hashed.join(side, "_h", "left_semi")
+    candidates = hashed.join(repeated, "_h", "left_semi")
     return (
         candidates.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))

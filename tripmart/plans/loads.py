@@ -19,6 +19,7 @@ from tripmart.operators.trusted import to_trusted
 from tripmart.plans.warehouse import (
     Warehouse,
     read_raw,
+    read_discarded,
     read_table,
     read_trusted,
     register_tables,
@@ -80,7 +81,7 @@ def load_trusted(
         lambda: replace_partitions(trusted, wh.trusted, files, sort_within=["start_date"], whole_table=whole_table),
         lambda: replace_partitions(cleaning.discarded_rows(raw, cfg), wh.discarded, files, whole_table=whole_table),
     ])
-    reasons = cleaning.discards_by_rule(read_table(spark, wh.discarded).filter(F.col("source_file").isin(files)))
+    reasons = cleaning.discards_by_rule(read_discarded(spark, wh).filter(F.col("source_file").isin(files)))
     for r in reasons.orderBy("source_file", "first_rule").collect():
         log.info("discarded %s rows of %s by rule %s", r["discarded"], r["source_file"], r["first_rule"])
     return counts_per_file(read_trusted(spark, wh).filter(F.col("source_file").isin(files)), files)

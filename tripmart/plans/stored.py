@@ -21,6 +21,7 @@ from tripmart.plans.inputs import REDELIVERY_TABLE, TRIP_TABLE, table_path, trus
 from tripmart.plans.warehouse import (
     Warehouse,
     create_layers,
+    read_discarded,
     read_raw,
     read_table,
     read_trusted,
@@ -93,7 +94,7 @@ def discarded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = new_warehouse(spark, "discarded")
     quarantine = cleaning.discarded_rows(to_raw(delivered(spark, data_dir)))
     replace_partitions(quarantine, wh.discarded, whole_table=True)
-    return read_table(spark, wh.discarded).select(
+    return read_discarded(spark, wh).select(
         "first_rule", *[c for c in RAW_NAMES if c not in ("source_file", "ingested_at")], "source_file"
     )
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.schema import RAW_SCHEMA
+from tripmart.schema import RAW_SCHEMA, TRUSTED_NAMES
 
 log = logging.getLogger("tripmart")
 
@@ -150,21 +150,33 @@ def read_raw(spark: SparkSession, wh: Warehouse, files: list[str] | None = None)
 
 
 def read_trusted(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    from tripmart.schema import TRUSTED_NAMES
+    return read_table(spark, wh.trusted, trusted_schema(spark)).select(*TRUSTED_NAMES)
 
-    return read_table(spark, wh.trusted).select(*TRUSTED_NAMES)
 
-
-def create_layers(spark: SparkSession, wh: Warehouse, reset: bool = True) -> None:
-    """Create the layer folders; with ``reset``, recreate raw and trusted empty."""
+def trusted_schema(spark: SparkSession) -> T.StructType:
     from tripmart.operators.trusted import cast_trusted
+
+    empty = spark.createDataFrame([], RAW_SCHEMA)
+    return cast_trusted(empty.withColumn("trip_id", F.lit(None).cast("long"))).schema
+
+
+def discarded_schema(spark: SparkSession) -> T.StructType:
     from tripmart.operators.cleaning import discarded_rows
 
-    empty_raw = spark.createDataFrame([], RAW_SCHEMA)
+    return discarded_rows(spark.createDataFrame([], RAW_SCHEMA)).schema
+
+
+def read_discarded(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Stored quarantine rows, none if every row was trusted."""
+    return read_table(spark, wh.discarded, discarded_schema(spark))
+
+
+def create_layers(spark: SparkSession, wh: Warehouse, reset: bool = True) -> None:
+    """Create the layer folders; with ``reset``, recreate raw and trusted empty."""
     targets = [
         (wh.raw, RAW_SCHEMA),
-        (wh.trusted, cast_trusted(empty_raw.withColumn("trip_id", F.lit(None).cast("long"))).schema),
-        (wh.discarded, discarded_rows(empty_raw).schema),
+        (wh.trusted, trusted_schema(spark)),
+        (wh.discarded, discarded_schema(spark)),
     ]
     for path, schema in targets:
         if reset or not exists(spark, path):
@@ -173,7 +185,7 @@ def create_layers(spark: SparkSession, wh: Warehouse, reset: bool = True) -> Non
 
 def write_refined(df: DataFrame, wh: Warehouse, name: str) -> int:
     """Rewrite one refined table whole and return its stored row count."""
-    df.coalesce(1).write.mode("overwrite").parquet(wh.refined(name))
+    df.repartition(1).write.mode("overwrite").parquet(wh.refined(name))
     return df.sparkSession.read.parquet(wh.refined(name)).count()
 
 

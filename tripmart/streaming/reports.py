@@ -104,7 +104,7 @@ def start_report(
     """Keep ``finish(sums)`` published at ``table_path``, rewritten whole after every batch."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).coalesce(1).write.mode("overwrite").parquet(table_path)
+        finish(batch).repartition(1).write.mode("overwrite").parquet(table_path)
 
     w = (
         sums.writeStream.queryName(name)
