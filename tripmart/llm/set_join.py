@@ -29,6 +29,8 @@ from tripmart.llm.tables import map_batches, stored
 FREQUENT_SHINGLES = 100_000
 #: Cost of comparing two rows of one list, where moving a row to its list costs 1.
 COMPARISON_COST = 0.01
+#: Buckets that count a set's shingles by their last bits. The counts of two sets differ by no more than the sets do.
+BUCKETS = 256
 #: Bits that tell which documents' whole sets are needed. A document that shares a bit is read in vain, no more.
 NEEDED_BITS = 2**23
 
@@ -50,6 +52,15 @@ def _set_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def _bucket_counts(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """How many shingles of each set fall in each bucket, a byte each; 255 stands for more."""
+    rows = len(bounds) - 1
+    places = np.repeat(np.arange(rows) * BUCKETS, np.diff(bounds)) + (shingles % np.uint64(BUCKETS)).astype(np.int64)
+    counts = np.minimum(np.bincount(places, minlength=rows * BUCKETS), 255).astype(np.uint8)
+    starts = np.arange(rows + 1, dtype=np.int32) * BUCKETS
+    return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(starts), pa.py_buffer(counts)])
+
+
 def _read_sets(docs: DataFrame, words: int) -> DataFrame:
     """A row per document with its set's hash and size, and rows of shingles that are frequent where they were read."""
 
@@ -72,11 +83,11 @@ def _read_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _first_shingles(docs: DataFrame, words: int, percent: int, frequent: DataFrame) -> DataFrame:
-    """Each document's first shingles in the common order: (doc_id, set_key, n, first, scan).
+    """Each document's first shingles in the common order: (doc_id, set_key, n, first, scan, counts).
 
     A set of n can only be similar to sets that share ceil(percent * n / 100) of its shingles, so it
     must share one of its first n - that + 1, and two of one more. ``scan`` estimates the rows in
-    the lists of the single shingles.
+    the lists of the single shingles, and ``counts`` is the whole set's count by bucket.
     """
     rows = frequent.orderBy(F.desc("count"), "shingle").limit(FREQUENT_SHINGLES).collect()
     counted = np.array(sorted((row["shingle"] % 2**64, row["count"]) for row in rows), dtype=np.uint64).reshape(-1, 2)
@@ -100,11 +111,11 @@ def _first_shingles(docs: DataFrame, words: int, percent: int, frequent: DataFra
                 lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(shingles[picked].view(np.int64)))
                 columns = [
                     batch.column("doc_id").slice(begin, len(sizes)), pa.array(_set_keys(shingles, bounds)), pa.array(sizes),
-                    lists, pa.array(scan[ends[1:]] - scan[ends[:-1]]),
+                    lists, pa.array(scan[ends[1:]] - scan[ends[:-1]]), _bucket_counts(shingles, bounds),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_key", "n", "first", "scan"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_key", "n", "first", "scan", "counts"])
 
-    return map_batches(docs, run, "doc_id long, set_key long, n long, first array<long>, scan long")
+    return map_batches(docs, run, "doc_id long, set_key long, n long, first array<long>, scan long, counts binary")
 
 
 def heavy_size(costs: list[tuple[int, float, float]]) -> int:
@@ -157,12 +168,30 @@ def _whole_sets(docs: DataFrame, words: int, needed: DataFrame) -> DataFrame:
     return map_batches(docs, run, "doc_id long, set_key long, shingles array<long>").join(needed, ["doc_id", "set_key"]).drop("doc_id")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, words: int, standing: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of sets that are similar enough; only their documents are read again."""
-    pairs = stored(pairs, "pairs")
+def _near_by_counts(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those whose counts by bucket already differ by more than similar sets can."""
+    first, second = (
+        sets.select(F.col("set_key").alias(name), F.col("n").alias(f"{name}_n"), F.col("counts").alias(f"{name}_counts")) for name in "ab"
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (
+                np.frombuffer(b"".join(batch.column(f"{name}_counts").to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int16) for name in "ab"
+            )
+            sizes = batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()
+            near = np.abs(a - b).sum(axis=1, dtype=np.int64) * (100 + percent) <= sizes * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    return map_batches(pairs.join(first, "a").join(second, "b"), run, "a long, b long")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, standing: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) of sets that are similar enough; only documents of likely ones are read again."""
+    pairs = stored(_near_by_counts(pairs, sets, percent), "pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    sets = stored(_whole_sets(docs, words, standing.join(paired, "set_key", "left_semi")), "whole-sets")
-    first, second = (sets.select(F.col("set_key").alias(name), F.col("shingles").alias(f"{name}_shingles")) for name in "ab")
+    whole = stored(_whole_sets(docs, words, standing.join(paired, "set_key", "left_semi")), "whole-sets")
+    first, second = (whole.select(F.col("set_key").alias(name), F.col("shingles").alias(f"{name}_shingles")) for name in "ab")
     both = F.size(F.array_intersect("a_shingles", "b_shingles"))
     either = F.size("a_shingles") + F.size("b_shingles") - both
     return stored(pairs.join(first, "a").join(second, "b").where(both * 100 >= either * percent).select("a", "b"), "links")
@@ -246,13 +275,14 @@ def join_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     heavy = heavy_size([tuple(row) for row in costs.collect()])
     keys = _lookup_keys(sets, heavy, percent)
     lengths = keys.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
-    keys = stored(keys.join(lengths, "key"), "shared-keys")
-    central = keys.groupBy("set_key").agg(F.sum("length").alias("central"))
     commoner = Window.partitionBy("set_key", "single").orderBy(F.desc("length"), F.desc("key"))
-    keys = stored(keys.withColumn("spare", F.row_number().over(commoner)).join(central, "set_key"), "central-keys")
-    links = _similar(_with_centre(keys, percent), docs, shingle_words, standing, percent)
+    central = F.sum("length").over(Window.partitionBy("set_key"))
+    # Both windows hold the few first shingles of one set, and share one shuffle.
+    keys = keys.join(lengths, "key").repartition("set_key").withColumn("spare", F.row_number().over(commoner))
+    keys = stored(keys.withColumn("central", central), "shared-keys")
+    links = _similar(_with_centre(keys, percent), sets, docs, shingle_words, standing, percent)
     apart = _still_apart(keys, connected_components(links), percent)
-    links = links.unionByName(_similar(apart, docs, shingle_words, standing, percent))
+    links = links.unionByName(_similar(apart, sets, docs, shingle_words, standing, percent))
     groups = connected_components(links).withColumnRenamed("node", "set_key")
     named = standing.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
