@@ -14,13 +14,13 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.schema import SOURCE_NAMES
+from tripmart.schema import RAW_DATA_COLUMNS, RAW_RENAMES, SOURCE_NAMES
 from tripmart.sources.conform import align_schema
 
 MONTHLY_NAME = "yellow_tripdata_{year:04d}-{month:02d}.parquet"
 MONTH_IN_NAME = re.compile(r"(\d{4})-(\d{2})")
-# Broadcast the per-file offset table only below this many rows.
-OFFSETS_BROADCAST_ROWS = 200_000
+# The delivered columns with their raw types, which hold any type a month may deliver.
+SOURCE_AS_RAW = [(name, dict(RAW_DATA_COLUMNS)[RAW_RENAMES.get(name, name)]) for name in SOURCE_NAMES]
 
 
 def monthly_file_name(year: int, month: int) -> str:
@@ -35,36 +35,34 @@ def read_with_positions(spark: SparkSession, path: str) -> DataFrame:
     return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
-def number_within_source(df: DataFrame) -> DataFrame:
-    """Replace ``_file``/``_row`` by ``source_row``, unique within each ``source_file``.
+def row_spans(df: DataFrame) -> DataFrame:
+    """(source_file, _file, _span): the row positions each physical file takes up in each delivered file."""
+    return df.groupBy("source_file", "_file").agg((F.max("_row") + 1).alias("_span"))
+
 
-    One light aggregate over (source_file, physical file) finds each file's
-    row span; a window over that small table turns spans into offsets.  When
-    the offsets table has at most ``OFFSETS_BROADCAST_ROWS`` rows it is
-    fetched once (a bounded ``limit`` collect) and broadcast; a larger one
-    is joined with a shuffle instead.
+def number_by_spans(df: DataFrame, spans: DataFrame) -> DataFrame:
+    """Replace ``_file``/``_row`` by ``source_row``: the row index after the spans of the files before.
+
+    The spans are broadcast.  They list the physical files of the scan, which
+    Spark's driver holds as a list already.
     """
-    spans = df.groupBy("source_file", "_file").agg((F.max("_row") + 1).alias("_span"))
-    before = Window.partitionBy("source_file").orderBy("_file").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    before = Window.partitionBy("source_file").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.select(
-        "source_file", "_file", F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_offset")
+        F.col("source_file").alias("_source"), F.col("_file").alias("_physical"),
+        F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_offset"),
     )
-    small = offsets.limit(OFFSETS_BROADCAST_ROWS + 1).collect()
-    if len(small) <= OFFSETS_BROADCAST_ROWS and all(r["_offset"] == 0 for r in small):
-        # Each delivered file sits in one physical file: its row index is already its position.
-        return df.withColumn("source_row", F.col("_row").cast("long")).drop("_file", "_row")
-    if len(small) <= OFFSETS_BROADCAST_ROWS:
-        side = F.broadcast(df.sparkSession.createDataFrame(small, offsets.schema))
-    else:
-        side = offsets
-    joined = df.join(side, ["source_file", "_file"], "inner")
+    same = F.col("source_file").eqNullSafe(F.col("_source")) & (F.col("_file") == F.col("_physical"))
+    joined = df.join(F.broadcast(offsets), same)
     return joined.withColumn("source_row", (F.col("_offset") + F.col("_row")).cast("long")).drop(
-        "_file", "_row", "_offset"
+        "_file", "_row", "_source", "_physical", "_offset"
     )
 
 
+def number_within_source(df: DataFrame) -> DataFrame:
+    """Replace ``_file``/``_row`` by ``source_row``, unique within each ``source_file``."""
+    return number_by_spans(df, row_spans(df))
+
+
 def read_trip_table(spark: SparkSession, path: str, positions: bool = True) -> DataFrame:
     """Read a table of trip rows with a ``source_file`` column.
 
@@ -122,7 +120,7 @@ def scan_monthly_files(
         df = df.select(
             "*", F.col("_metadata.row_index").alias("source_row")
         ).withColumn("source_file", F.lit(name))
-        parts.append(align_schema(df, keep=("source_file", "source_row")))
+        parts.append(align_schema(df, columns=SOURCE_AS_RAW, keep=("source_file", "source_row")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,12 +10,11 @@ from tripmart.config import DEFAULT_RULES, RuleConfig
 from tripmart.operators.trusted import to_trusted
 from tripmart.schema import SOURCE_TABLE_SCHEMA
 from tripmart.sources.conform import to_raw
+from tripmart.sources.trips import number_by_spans, row_spans
 
 BATCH = "ingest_batch"
 # Per-file row counters of a streamed table live beside its data, in a folder readers skip.
 OFFSETS_FOLDER = "_row_offsets"
-# Fetch the per-file offsets of a micro-batch only up to this many (file, physical file) pairs.
-OFFSETS_FETCH_ROWS = 200_000
 
 
 def trip_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,63 +26,27 @@ def trip_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
-def previous_offsets(spark: SparkSession, table_path: str, batch_id: int) -> dict[str, int]:
-    """Rows already numbered per source file by the batches before ``batch_id``.
-
-    Each batch records, for the files it held, the next free position after
-    it.  A replayed batch reads only earlier batches, so it numbers its rows
-    exactly as before.
-    """
-    path = f"{table_path}/{OFFSETS_FOLDER}"
-    try:
-        recorded = spark.read.parquet(path)
-    except AnalysisException:
-        return {}  # the first batch: nothing recorded yet
-    latest = recorded.filter(F.col("batch") < batch_id).groupBy("source_file").agg(
-        F.max_by("next_row", "batch").alias("next_row")
-    )
-    return {r["source_file"]: r["next_row"] for r in latest.collect()}
+def counters_path(table_path: str, batch_id: int) -> str:
+    return f"{table_path}/{OFFSETS_FOLDER}/batch={batch_id}"
 
 
 def number_in_stream(batch: DataFrame, table_path: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Give each row of a micro-batch ``source_row``, continuing its file's numbering.
 
-    Returns the numbered rows and the new per-file counters to record once
-    the batch's rows are written.
+    Returns the numbered rows and the next free position of every file so
+    far, to record once the batch's rows are written.  A replayed batch reads
+    the record of the batch before it, so it numbers its rows exactly as before.
     """
-    spark = batch.sparkSession
-    spans = batch.groupBy("source_file", "_file").agg((F.max("_row") + 1).alias("_span"))
-    before = Window.partitionBy("source_file").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    within = spans.select(
-        "source_file", "_file", "_span", F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_within")
-    )
-    fetched = within.limit(OFFSETS_FETCH_ROWS + 1).collect()
-    if len(fetched) > OFFSETS_FETCH_ROWS:
-        raise ValueError("a micro-batch holds too many files; lower maxFilesPerTrigger")
-    prev = previous_offsets(spark, table_path, batch_id)
-    rows = [(r["source_file"], r["_file"], prev.get(r["source_file"], 0) + r["_within"]) for r in fetched]
-    offsets = spark.createDataFrame(rows, "source_file string, _file string, _offset long")
-    totals: dict[str, int] = {}
-    for r in fetched:
-        totals[r["source_file"]] = totals.get(r["source_file"], 0) + r["_span"]
-    counters = spark.createDataFrame(
-        [(f, prev.get(f, 0) + n) for f, n in sorted(totals.items())], "source_file string, next_row long"
-    )
-    numbered = batch.join(F.broadcast(offsets), ["source_file", "_file"]).withColumn(
-        "source_row", (F.col("_offset") + F.col("_row")).cast("long")
-    )
-    return numbered.drop("_file", "_row", "_offset"), counters
+    spans = row_spans(batch)
+    if batch_id > 0:
+        recorded = batch.sparkSession.read.schema("source_file string, next_row long").parquet(counters_path(table_path, batch_id - 1))
+        # Earlier rows count as one more physical file, the first by name.
+        spans = spans.unionByName(recorded.select("source_file", F.lit("").alias("_file"), F.col("next_row").alias("_span")))
+    return number_by_spans(batch, spans), spans.groupBy("source_file").agg(F.sum("_span").alias("next_row"))
 
 
 def record_offsets(counters: DataFrame, table_path: str, batch_id: int) -> None:
-    (
-        counters.withColumn("batch", F.lit(batch_id).cast("long"))
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(f"{table_path}/{OFFSETS_FOLDER}")
-    )
+    counters.write.mode("overwrite").parquet(counters_path(table_path, batch_id))
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
