@@ -32,11 +32,15 @@ def align_schema(
         present = {f.name: f.name for f in df.schema.fields}
     else:
         present = {f.name.lower(): f.name for f in df.schema.fields}
+    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     out = []
     for name, dtype in columns:
         key = name if case_sensitive else name.lower()
         if key in present:
-            out.append(F.col(f"`{present[key]}`").cast(dtype).alias(name))
+            value = F.col(f"`{present[key]}`")
+            if present[key] in floating and isinstance(dtype, T.IntegralType):
+                value = nan_to_null(value)  # whole numbers have no NaN
+            out.append(value.cast(dtype).alias(name))
         else:
             out.append(F.lit(None).cast(dtype).alias(name))
     return df.select(*out, *[F.col(k) for k in keep])
