@@ -197,6 +197,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, sta
     return stored(pairs.join(first, "a").join(second, "b").where(both * 100 >= either * percent).select("a", "b"), "links")
 
 
+def _near_in_size(percent: int) -> Column:
+    """Whether two sets of sizes a_n and b_n can be similar at all: they share no more than the smaller one holds."""
+    return F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
+
+
 def _least_shared(percent: int) -> Column:
     """How many of their first shingles two similar sets of sizes a_n and b_n share at least.
 
@@ -213,7 +218,7 @@ def _with_centre(keys: DataFrame, percent: int) -> DataFrame:
     best = keys.groupBy("key").agg(F.max(F.struct("central", "set_key", "n")).alias("centre"))
     met = keys.join(best, "key").where("set_key <> centre.set_key").select(
         F.col("set_key").alias("a"), F.col("n").alias("a_n"), "single", F.col("centre.set_key").alias("b"), F.col("centre.n").alias("b_n")
-    )
+    ).where(_near_in_size(percent))
     counted = met.groupBy("a", "b").agg(F.count(F.when(F.col("single"), 1)).alias("met"), F.first(_least_shared(percent)).alias("least"))
     most = counted.where("met = 0 or met >= least").groupBy("a").agg(F.max(F.struct("met", "b")).alias("most"))
     return most.select("a", F.col("most.b").alias("b"))
@@ -243,7 +248,7 @@ def _still_apart(keys: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     half = F.ceil(least / 2)
     enough = ~F.col("single") | (half <= F.least("a_spare", "b_spare"))
     apart = F.expr("a_component <> b_component and (b_component = main or a < b)")
-    met = left.join(right, "key").where(apart & enough).groupBy("a", "b")
+    met = left.join(right, "key").where(_near_in_size(percent) & apart & enough).groupBy("a", "b")
     counted = met.agg(
         F.count(F.when(F.col("single"), 1)).alias("met"), F.count(F.when(~F.col("single"), 1)).alias("met_pairs"), F.first(least).alias("least")
     )
