@@ -14,7 +14,7 @@ from tripmart.operators import reports
 from tripmart.operators.stats import distance_summary
 from tripmart.operators.trusted import to_trusted
 from tripmart.plans import loads
-from tripmart.plans.warehouse import Warehouse, create_layers, read_raw, read_trusted
+from tripmart.plans.warehouse import Warehouse, create_layers, read_discarded, read_raw, read_trusted
 from tripmart.sources import landing
 from tripmart.sources.conform import to_raw
 from tripmart.sources.trips import read_trip_table, scan_monthly, scan_monthly_files
@@ -105,6 +105,30 @@ def test_failed_write_keeps_previous_rows(spark, scratch):
     assert read_raw(spark, wh).count() == 2
 
 
+def test_failed_reload_keeps_every_layer(spark, scratch, monkeypatch):
+    wh = Warehouse(f"{scratch}/wh")
+    loads.full_rebuild(spark, trip_table(spark, [good(JAN), good(JAN, miles=4.0), good(JAN, miles=0.0)]), wh, register=False)
+
+    def stored_counts():
+        return read_raw(spark, wh).count(), read_trusted(spark, wh).count(), read_discarded(spark, wh).count()
+
+    assert stored_counts() == (3, 2, 1)
+    with pytest.raises(Exception, match="decimal"):
+        loads.reload_files(spark, trip_table(spark, [good(JAN, fare_amount=100_000_000.0)]), wh, register=False)
+    assert stored_counts() == (3, 2, 1)
+
+    def violated(report):
+        raise ValueError("a constraint fails")
+
+    monkeypatch.setattr(loads.constraints, "enforce", violated)
+    with pytest.raises(ValueError):
+        loads.reload_files(spark, trip_table(spark, [good(JAN)]), wh, register=False)
+    assert stored_counts() == (3, 2, 1)
+    monkeypatch.undo()
+    loads.reload_files(spark, trip_table(spark, [good(JAN)]), wh, register=False)
+    assert stored_counts() == (1, 1, 0)
+
+
 def test_overflowing_amount_fails_the_load(spark):
     raw = to_raw(trip_table(spark, [good(fare_amount=100_000_000.0)]))
     with pytest.raises(Exception, match="decimal"):

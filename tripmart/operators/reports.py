@@ -9,6 +9,8 @@ also combined map-side, so a busy day never lands whole on one task.
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +18,11 @@ from pyspark.sql import functions as F
 from tripmart.config import DEFAULT_RULES, RuleConfig
 from tripmart.functions import rules
 from tripmart.functions.exact import WHOLE, cents, round_ratio
-from tripmart.schema import TRIP_SUMMARY_NAMES
+from tripmart.schema import MONEY_COLUMNS, TRIP_SUMMARY_NAMES
+
+# Trips between the airport and Manhattan have a rate code of their own and one fixed fare.
+AIRPORT_RATE_CODE = 2
+AIRPORT_FLAT_FARE = Decimal("52.00")
 
 
 def total_trips(trusted: DataFrame) -> DataFrame:
@@ -343,6 +349,65 @@ def zone_pair_volume(trusted: DataFrame) -> DataFrame:
     )
 
 
+def start_month() -> Column:
+    """YYYY-MM of the day a trip started, whatever month its file names."""
+    return F.substring(F.col("start_date").cast("string"), 1, 7).alias("start_month")
+
+
+def airport_flat_fare_check(trusted: DataFrame, flat_fare: Decimal = AIRPORT_FLAT_FARE) -> DataFrame:
+    """Trips on the airport rate code per pickup zone and month, and how many charge another fare.
+
+    Other fares hint at mis-keyed rate codes.  A missing fare is unknown and not counted as another.
+    """
+    flat = trusted.where(F.col("rate_code_id") == AIRPORT_RATE_CODE)
+    return flat.groupBy("pickup_location_id", start_month()).agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if(F.col("fare_amount") != F.lit(flat_fare)).alias("other_fare")
+    )
+
+
+def tip_rate_by_payment(trusted: DataFrame) -> DataFrame:
+    """Tips as a percentage of fares per payment type and month, exact and rounded half away from zero.
+
+    The share is that of the sums; it is NULL where fares add up to 0.  Refunds can make either sum negative.
+    """
+    sums = trusted.groupBy("payment_type", start_month()).agg(
+        F.count(F.lit(1)).alias("trips"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(20,2)").alias(name) for c, name in (("fare_amount", "fares"), ("tip_amount", "tips"))],
+    )
+    fares, tips = cents(F.col("fares")), cents(F.col("tips"))
+    signed = F.when(fares < 0, -tips).otherwise(tips)
+    return sums.withColumn("tip_pct", round_ratio(signed * 100, F.abs(fares), 4, 24))
+
+
+def revenue_reconciliation(trusted: DataFrame) -> DataFrame:
+    """Per delivered file: totals charged against the sum of their itemised amounts."""
+    parts = [F.coalesce(F.col(c), F.lit(0)) for c in MONEY_COLUMNS if c != "total_amount"]
+    itemised = reduce(Column.__add__, parts)
+    sums = trusted.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("total_amount") != itemised).alias("mismatched"),
+        F.sum("total_amount").cast("decimal(20,2)").alias("charged"),
+        F.sum(itemised).cast("decimal(20,2)").alias("itemised"),
+    )
+    return sums.withColumn("difference", (F.col("charged") - F.col("itemised")).cast("decimal(20,2)"))
+
+
+def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Days on which two versions of the daily series differ in any figure, with both versions' totals."""
+    old, new = before.alias("old"), after.alias("new")
+    same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in before.columns]
+    both = old.join(new, F.col("old.date") == F.col("new.date"), "full").where(~reduce(Column.__and__, same))
+    figures = [("trips", "trips", "long"), ("total_distance_miles", "miles", "decimal(20,2)"), ("revenue", "revenue", "decimal(20,2)")]
+    return both.select(
+        F.coalesce("old.date", "new.date").alias("date"),
+        *[
+            F.coalesce(F.col(f"{side}.{c}"), F.lit(0)).cast(kind).alias(f"{name}_{when}")
+            for c, name, kind in figures
+            for side, when in (("old", "before"), ("new", "after"))
+        ],
+    )
+
+
 def payment_mix(trusted: DataFrame) -> DataFrame:
     """Per delivered file and payment type: trips and their exact share of the file's trips.
 

@@ -17,6 +17,7 @@ from tripmart.sources.trips import read_trip_table
 
 TRIP_TABLE = "trip_records"
 REDELIVERY_TABLE = "trip_redeliveries"
+LATE_TABLE = "late_trips"
 LANDING_TABLE = "landing_files"
 STAGED_TABLE = "staging_manifest"
 

@@ -27,6 +27,7 @@ from tripmart.plans.warehouse import (
     run_concurrently,
     write_refined,
 )
+from tripmart.plans.workspace import fresh_root
 from tripmart.sources.conform import to_raw
 
 log = logging.getLogger("tripmart")
@@ -160,12 +161,23 @@ def reload_files(
 ) -> list[str]:
     """Replace raw and trusted rows of every file delivered in ``source``; refresh refined.
 
-    Files absent from ``source`` keep their rows.  Returns the reloaded files.
+    The new rows are loaded and checked in a folder of their own first, together
+    with the stored trips of all other files.  A row that can't be loaded or a
+    violated constraint therefore leaves every layer as it was.  Files absent from
+    ``source`` keep their rows.  Returns the reloaded files.
     """
     files = sorted(r[0] for r in source.select("source_file").distinct().collect())
-    load_raw(spark, source, wh, files)
-    load_trusted(spark, wh, files, cfg)
-    check_layers(spark, wh)
+    incoming = Warehouse(fresh_root(spark, "incoming"))
+    load_raw(spark, source, incoming, files, whole_table=True)
+    load_trusted(spark, incoming, files, cfg, whole_table=True)
+    others = read_trusted(spark, wh).filter(~F.col("source_file").isin(files))
+    after = others.unionByName(read_trusted(spark, incoming))
+    constraints.enforce(constraints.check_constraints(after, reports.daily_series(after)))
+    run_concurrently([
+        lambda: replace_partitions(read_raw(spark, incoming), wh.raw, files),
+        lambda: replace_partitions(read_trusted(spark, incoming), wh.trusted, files, sort_within=["start_date"]),
+        lambda: replace_partitions(read_discarded(spark, incoming), wh.discarded, files),
+    ])
     materialize_refined(spark, wh, cfg)
     if register:
         register_tables(spark, wh)

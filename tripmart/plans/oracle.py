@@ -2,7 +2,7 @@
 
 Each constant states what one query returns, over the delivered tables
 registered as views under their own names (``trip_records``,
-``trip_redeliveries``, ``landing_files``).  The test-suite runs them in DuckDB
+``trip_redeliveries``, ``late_trips``, ``landing_files``).  The test-suite runs them in DuckDB
 and compares with the Spark results.  Queries with open columns (trip keys,
 load or computation times) have no entry.
 
@@ -376,6 +376,45 @@ SELECT source_file, payment_type, trips, {_round_ratio('trips * 100', 'file_trip
 FROM c JOIN t USING (source_file)"""
 
 
+# Airport-rate trips per pickup zone and month, and those with another fare than the flat one.
+AIRPORT_FLAT_FARE_CHECK = f"""WITH every_trip AS (SELECT * FROM trip_records UNION ALL SELECT * FROM late_trips),
+{_trusted('every_trip')}
+SELECT pickup_location_id, strftime(start_date, '%Y-%m') AS start_month, COUNT(*) AS trips,
+  COUNT(*) FILTER (WHERE fare_amount <> 52) AS other_fare
+FROM trusted WHERE rate_code_id = 2 GROUP BY ALL"""
+
+_TIPS_AND_FARES = "CAST(tips * 100 AS HUGEINT)", "CAST(fares * 100 AS HUGEINT)"
+TIP_RATE_BY_PAYMENT = f"""WITH {_trusted()},
+sums AS (SELECT payment_type, strftime(start_date, '%Y-%m') AS start_month, COUNT(*) AS trips,
+           CAST(COALESCE(SUM(fare_amount), 0) AS DECIMAL(20,2)) AS fares,
+           CAST(COALESCE(SUM(tip_amount), 0) AS DECIMAL(20,2)) AS tips
+         FROM trusted GROUP BY ALL)
+SELECT *, CASE WHEN fares <> 0 THEN CAST(sign(tips) * sign(fares) AS INTEGER)
+  * {_round_ratio(f"abs({_TIPS_AND_FARES[0]}) * 100", f"abs({_TIPS_AND_FARES[1]})", 4, 24)} END AS tip_pct
+FROM sums"""
+
+REVENUE_RECONCILIATION = f"""WITH {_trusted()},
+parts AS (SELECT source_file, total_amount, COALESCE(fare_amount, 0) + COALESCE(extra, 0) + COALESCE(mta_tax, 0)
+            + COALESCE(tip_amount, 0) + COALESCE(tolls_amount, 0) + COALESCE(improvement_surcharge, 0)
+            + COALESCE(congestion_surcharge, 0) + COALESCE(airport_fee, 0) AS itemised FROM trusted)
+SELECT source_file, COUNT(*) AS trips, COUNT(*) FILTER (WHERE total_amount <> itemised) AS mismatched,
+  CAST(SUM(total_amount) AS DECIMAL(20,2)) AS charged, CAST(SUM(itemised) AS DECIMAL(20,2)) AS itemised,
+  CAST(SUM(total_amount) - SUM(itemised) AS DECIMAL(20,2)) AS difference
+FROM parts GROUP BY source_file"""
+
+# The daily series before and after the re-delivered files replace their first versions.
+RESTATED_DAYS = f"""WITH before AS ({DAILY_SERIES}),
+merged AS (SELECT * FROM trip_records WHERE source_file NOT IN (SELECT source_file FROM trip_redeliveries)
+           UNION ALL SELECT * FROM trip_redeliveries),
+after AS ({DAILY_SERIES.replace("trip_records", "merged")})
+SELECT date, COALESCE(b.trips, 0) AS trips_before, COALESCE(a.trips, 0) AS trips_after,
+  COALESCE(b.total_distance_miles, 0) AS miles_before, COALESCE(a.total_distance_miles, 0) AS miles_after,
+  COALESCE(b.revenue, 0) AS revenue_before, COALESCE(a.revenue, 0) AS revenue_after
+FROM before b FULL JOIN after a USING (date)
+WHERE (b.trips, b.mean_distance_miles, b.total_distance_miles, b.mean_duration_minutes, b.revenue)
+  IS DISTINCT FROM (a.trips, a.mean_distance_miles, a.total_distance_miles, a.mean_duration_minutes, a.revenue)"""
+
+
 # Trusted columns by how their extremes are written as text.
 _TEXT_FORMATS = {
     "timestamp": ["start_ts", "end_ts"],
@@ -472,6 +511,10 @@ def oracle_queries() -> dict[str, str]:
         "payment_mix": PAYMENT_MIX,
         "trusted_column_stats": TRUSTED_COLUMN_STATS,
         "duplicate_impact": DUPLICATE_IMPACT,
+        "airport_flat_fare_check": AIRPORT_FLAT_FARE_CHECK,
+        "tip_rate_by_payment": TIP_RATE_BY_PAYMENT,
+        "revenue_reconciliation": REVENUE_RECONCILIATION,
+        "restated_days": RESTATED_DAYS,
     }
     out.update(
         {

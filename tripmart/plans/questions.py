@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.config import DEFAULT_RULES
-from tripmart.operators import cleaning, model, profiling, reports
+from tripmart.operators import cleaning, forecast, model, profiling, reports
 from tripmart.operators.percentiles import approx_percentiles, exact_percentiles, prob_label
 from tripmart.operators.stats import distance_summary
 from tripmart.operators.trusted import derive_trip_measures as derive_measures
 from tripmart.plans.inputs import (
+    LATE_TABLE,
     REDELIVERY_TABLE,
     TRIP_TABLE,
     raw_rows,
@@ -163,6 +164,35 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payment_mix(trusted_trips(spark, data_dir))
 
 
+def airport_flat_fare_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport-rate trips that charge another fare than the flat one, late trips included."""
+    late = trusted_trips(spark, data_dir, LATE_TABLE)
+    return reports.airport_flat_fare_check(trusted_trips(spark, data_dir).unionByName(late))
+
+
+def tip_rate_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips as a share of fares per payment type and month."""
+    return reports.tip_rate_by_payment(trusted_trips(spark, data_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: totals charged against their itemised amounts."""
+    return reports.revenue_reconciliation(trusted_trips(spark, data_dir))
+
+
+def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose figures change once the re-delivered files replace their first versions."""
+    first = trusted_trips(spark, data_dir)
+    replaced = source_rows(spark, data_dir, REDELIVERY_TABLE).select("source_file").distinct()
+    corrected = first.join(replaced, "source_file", "left_anti").unionByName(trusted_trips(spark, data_dir, REDELIVERY_TABLE))
+    return reports.restated_days(reports.daily_series(first), reports.daily_series(corrected))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """December's daily pickups per zone, forecast from the year so far, beside what happened."""
+    return forecast.zone_demand_forecast(trusted_trips(spark, data_dir))
+
+
 def days_without_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of the period on which no trusted trip started."""
     return reports.days_without_trips(spark, trusted_trips(spark, data_dir))
