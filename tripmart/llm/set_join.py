@@ -248,9 +248,11 @@ def _still_apart(keys: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     half = F.ceil(least / 2)
     enough = ~F.col("single") | (half <= F.least("a_spare", "b_spare"))
     apart = F.expr("a_component <> b_component and (b_component = main or a < b)")
-    met = left.join(right, "key").where(_near_in_size(percent) & apart & enough).groupBy("a", "b")
+    # Which of the two is left depends on the key, so they are put in one order before all their keys are counted.
+    pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    met = left.join(right, "key").where(_near_in_size(percent) & apart & enough).select(*pair, "single", least.alias("least")).groupBy("a", "b")
     counted = met.agg(
-        F.count(F.when(F.col("single"), 1)).alias("met"), F.count(F.when(~F.col("single"), 1)).alias("met_pairs"), F.first(least).alias("least")
+        F.count(F.when(F.col("single"), 1)).alias("met"), F.count(F.when(~F.col("single"), 1)).alias("met_pairs"), F.first("least").alias("least")
     )
     # Light sets have one more first shingle, and meet in every pair of those that they share.
     return counted.where("met >= least - ceil(least / 2) + 1 or met_pairs >= least * (least + 1) / 2").select("a", "b")
