@@ -1,7 +1,7 @@
 """Judging urls by host and path rules, and by trust spread over the links between hosts.
 
-Trust starts at hosts whose pages the rules mostly allow and follows links. Distrust starts at hosts
-whose pages the rules mostly block and follows links backwards, to those who link there. Both are personalised PageRanks.
+Trust starts at hosts where the rules allow more pages than they block, and follows links. Distrust starts at
+hosts where they block more, and follows links backwards, to those who link there. Both are personalised PageRanks.
 """
 
 from __future__ import annotations
@@ -105,18 +105,18 @@ def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds:
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = URL_RULES, block_ratio: float = 2.0) -> DataFrame:
     """A verdict for every page's url: the longest fitting rule's, else its host's.
 
-    ``pages`` needs page_id, url and html. A host is a trusted seed if the rules allow over half of its
-    pages, a blocked seed if they block over half. It is blocked where its distrust is more than ``block_ratio`` times its trust.
+    ``pages`` needs page_id, url and html. A host is a trusted seed if the rules allow more of its
+    pages than they block, a blocked seed if they block more; pages without a rule don't count. It is blocked where its distrust is more than ``block_ratio`` times its trust.
     Returns page_id, host, path, rule, verdict, trust and distrust, a row per input row. Urls that are
     null or without ``://`` have an empty host and path and are allowed; null html has no links.
     """
     fit = matching_rule(rules)
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "html")
     verdicts = judged.groupBy("host").agg(
-        *[F.avg(F.when(fit["verdict"] == verdict, 1.0).otherwise(0.0)).alias(verdict) for verdict in ("allow", "block")]
+        *[F.count(F.when(fit["verdict"] == verdict, 1)).alias(verdict) for verdict in ("allow", "block")]
     )
-    seeds = verdicts.where("host <> '' and (allow > 0.5 or block > 0.5)").select(
-        "host", F.when(F.col("allow") > 0.5, "allow").otherwise("block").alias("verdict")
+    seeds = verdicts.where("host <> '' and allow <> block").select(
+        "host", F.when(F.col("allow") > F.col("block"), "allow").otherwise("block").alias("verdict")
     )
     hosts = propagate(seeds, stored(host_links(judged), "host-links")).withColumnRenamed("host", "ranked_host")
     trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
