@@ -1,7 +1,8 @@
-"""Document fingerprints: every shingle hash below a fixed fraction of the hash range.
+"""Document fingerprints: every shingle hash below a fixed fraction of the hash range, by default all of them.
 
 A long document keeps more hashes than a short one, so the share of the short one's hashes found in
-the long one estimates how much of it is contained there. Fingerprints of parts merge into that of
+the long one tells how much of it is contained there. With all hashes this holds for texts of any length;
+with a smaller fraction it is an estimate, and short texts may keep no hash that a long one has too. Fingerprints of parts merge into that of
 the whole by union.
 """
 
@@ -22,7 +23,7 @@ from tripmart.llm.hashing import shingle_sets
 from tripmart.llm.tables import map_batches
 
 SHINGLE_WORDS = 5
-KEPT_FRACTION = 1 / 8
+KEPT_FRACTION = 1.0
 
 _PAIR_SCHEMA = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
@@ -32,6 +33,8 @@ _PAIR_SCHEMA = (
 
 def sketch(shingles: np.ndarray, fraction: float = KEPT_FRACTION) -> np.ndarray:
     """The hashes under the fraction, from a sorted set; at least the smallest, so that no text is left without."""
+    if fraction >= 1:
+        return shingles
     return shingles[: max(1, int(np.searchsorted(shingles, np.uint64(fraction * 2**64))))]
 
 
@@ -41,7 +44,7 @@ def merge(first: np.ndarray, second: np.ndarray, fraction: float = KEPT_FRACTION
 
 
 def containment(first: np.ndarray, second: np.ndarray) -> float:
-    """Estimated share of the smaller document's shingles that the other has; two empty ones are alike."""
+    """Share of the smaller document's shingles that the other has, as far as both keep them; two empty ones are alike."""
     smaller = min(len(first), len(second))
     if not smaller:
         return float(len(first) == len(second))
