@@ -138,13 +138,18 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The mix itself: each document as often as ``mix_sources`` takes it, to the nearest whole copy."""
-    copies = mix_sources(docs, **settings).select(
+    """The mix itself: each document as often as ``mix_sources`` takes it, to the nearest whole copy.
+
+    Documents without doc_id are told apart by their texts.
+    """
+    # Hashes pass over nulls, so documents with a doc_id have the same place in the mix as without the second field.
+    key = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_hash"))
+    copies = mix_sources(docs.select(key.alias("doc_id"), "source", "text"), **settings).select(
         F.col("doc_id").alias("mixed_id"), F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("copies")
     )
     copies = copies.groupBy("mixed_id").agg(F.max("copies").alias("copies")).where("copies > 0")
     return (
-        docs.join(copies, F.col("doc_id") == F.col("mixed_id"))
+        docs.join(copies, key == F.col("mixed_id"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .select(*docs.columns)
     )
