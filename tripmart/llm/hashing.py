@@ -29,14 +29,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _byte_values() -> np.ndarray:
+def byte_values(separators: np.ndarray) -> np.ndarray:
+    """What each byte adds to its word's hash; 0 for the bytes that separate words."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
     values[65:91] = values[97:123]
-    values[_SPACES] = 0
+    values[separators] = 0
     return values
 
 
-_VALUES = _byte_values()
+_VALUES = byte_values(_SPACES)
+#: For words of letters, digits and all characters beyond ASCII.
+ALPHANUMERIC = byte_values(np.array([b for b in range(128) if not chr(b).isalnum()]))
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -63,16 +66,20 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         first = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and where each row's words begin and end among them."""
-    up, down = _power_tables(len(data))
-    values = _VALUES[data]
-    inside = values != 0
+def word_starts(inside: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words begin, given which bytes lie inside words and where rows begin."""
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     rows = offsets[:-1][offsets[:-1] < offsets[1:]]
     begins[rows] = inside[rows]
-    starts = np.flatnonzero(begins)
+    return np.flatnonzero(begins)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, byte_values: np.ndarray = _VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in order, and where each row's words begin and end among them."""
+    up, down = _power_tables(len(data))
+    values = byte_values[data]
+    starts = word_starts(values != 0, offsets)
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), bounds

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.collocations import mine_phrases
+from tripmart.llm.decontamination import find_test_passages
 from tripmart.llm.fingerprints import compare_with_edits
 from tripmart.llm.host_trust import judge_urls
 from tripmart.llm.language import identify_languages, language_samples
 from tripmart.llm.mixing import mix_sources
 from tripmart.llm.packing import pack_documents, vocabulary
+from tripmart.llm.ranked_search import rank_documents
 from tripmart.llm.search import search
 from tripmart.llm.secret_scan import report_secrets
 from tripmart.llm.set_join import join_similar
@@ -71,3 +74,22 @@ def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents nearest to every twentieth document's whole text, among all documents."""
     docs = read_table(spark, data_dir, "documents")
     return search(docs, docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items too, and in which."""
+    found = find_test_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), "spans",
+    )
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most, over all documents."""
+    return mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, among all documents."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
