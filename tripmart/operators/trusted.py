@@ -20,7 +20,7 @@ from tripmart.schema import MONEY_COLUMNS
 from tripmart.session import keep_generated_code_compiled
 from tripmart.sources.trips import file_month_key
 
-# trip_id = yyyymm of the delivered file * ROW_SPAN + the row's position in it.
+# trip_id = number of the delivered file * ROW_SPAN + the row's position in it.
 ROW_SPAN = 10**12
 
 
@@ -39,14 +39,22 @@ def clean_condition(cfg: RuleConfig) -> Column:
     return cond
 
 
-def with_trip_id(df: DataFrame) -> DataFrame:
-    """A key unique across independently loaded files: ``yyyymm * 10^12 + source_row``."""
+def with_trip_id(df: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
+    """A key unique across independently loaded files: ``file number * 10^12 + source_row``.
+
+    ``numbers`` has each file's (source_file, file_number). Without it a file's month is its
+    number, which tells files of different months apart.
+    """
     row = F.col("source_row")
     checked = F.when(
         row.isNull() | (row < 0) | (row >= ROW_SPAN),
         F.raise_error(F.lit("source_row missing or beyond 10^12 rows per file")).cast("long"),
     ).otherwise(row)
-    return df.withColumn("trip_id", file_month_key(F.col("source_file")) * ROW_SPAN + checked)
+    if numbers is None:
+        return df.withColumn("trip_id", file_month_key(F.col("source_file")) * ROW_SPAN + checked)
+    unknown = F.raise_error(F.concat(F.lit("source file without number: "), "source_file")).cast("long")
+    numbered = df.join(F.broadcast(numbers), "source_file", "left")  # a row per delivered file, which the driver lists too
+    return numbered.withColumn("trip_id", F.coalesce("file_number", unknown) * ROW_SPAN + checked).drop("file_number")
 
 
 def cast_trusted(df: DataFrame, with_ids: bool = True) -> DataFrame:
@@ -84,16 +92,19 @@ def trusted_columns(with_ids: bool) -> list:
     ]
 
 
-def to_trusted(raw: DataFrame, cfg: RuleConfig = DEFAULT_RULES, with_ids: bool = True) -> DataFrame:
+def to_trusted(
+    raw: DataFrame, cfg: RuleConfig = DEFAULT_RULES, with_ids: bool = True, numbers: DataFrame | None = None
+) -> DataFrame:
     """Trusted trips from raw rows: rules, key, typing and derived measures.
 
+    ``numbers`` are those of the files, see :func:`with_trip_id`.
     ``with_ids=False`` leaves ``trip_id`` NULL and skips the key, for reports
     that never look at it.
     """
     keep_generated_code_compiled(raw.sparkSession)
     kept = clean_trips(raw, cfg)
     if with_ids:
-        kept = with_trip_id(kept)
+        kept = with_trip_id(kept, numbers)
     return cast_trusted(kept, with_ids)
 
 

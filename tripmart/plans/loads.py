@@ -27,6 +27,7 @@ from tripmart.plans.warehouse import (
     run_concurrently,
     write_refined,
 )
+from tripmart.plans.file_numbers import file_numbers
 from tripmart.plans.workspace import fresh_root
 from tripmart.sources.conform import to_raw
 
@@ -68,16 +69,19 @@ def load_trusted(
     files: list[str] | None = None,
     cfg: RuleConfig = DEFAULT_RULES,
     whole_table: bool = False,
+    numbers_path: str | None = None,
 ) -> DataFrame:
     """Rebuild the trusted rows (and the quarantine) of ``files`` from raw; trips per file.
 
     Only the raw partitions of ``files`` are read.  A file with no valid trip
     ends with no trusted rows.  The discard reasons of the load are logged.
+    Trip keys come from the files' numbers, stored in this warehouse or at ``numbers_path``.
     """
     if files is None:
         files = [r[0] for r in read_raw(spark, wh).select("source_file").distinct().collect()]
     raw = read_raw(spark, wh, files)
-    trusted = to_trusted(raw, cfg, with_ids=True)
+    numbers = file_numbers(spark, numbers_path or wh.file_numbers, files)
+    trusted = to_trusted(raw, cfg, with_ids=True, numbers=numbers)
     run_concurrently([
         lambda: replace_partitions(trusted, wh.trusted, files, sort_within=["start_date"], whole_table=whole_table),
         lambda: replace_partitions(cleaning.discarded_rows(raw, cfg), wh.discarded, files, whole_table=whole_table),
@@ -161,18 +165,16 @@ def reload_files(
 ) -> list[str]:
     """Replace raw and trusted rows of every file delivered in ``source``; refresh refined.
 
-    The new rows are loaded and checked in a folder of their own first, together
-    with the stored trips of all other files.  A row that can't be loaded or a
-    violated constraint therefore leaves every layer as it was.  Files absent from
-    ``source`` keep their rows.  Returns the reloaded files.
+    The new rows are loaded and checked in a folder of their own first.  A row that
+    can't be loaded or a violated constraint therefore leaves every layer as it was.
+    Each file has its own range of trip keys, so the trips of other files need no
+    check.  Files absent from ``source`` keep their rows.  Returns the reloaded files.
     """
     files = sorted(r[0] for r in source.select("source_file").distinct().collect())
     incoming = Warehouse(fresh_root(spark, "incoming"))
     load_raw(spark, source, incoming, files, whole_table=True)
-    load_trusted(spark, incoming, files, cfg, whole_table=True)
-    others = read_trusted(spark, wh).filter(~F.col("source_file").isin(files))
-    after = others.unionByName(read_trusted(spark, incoming))
-    constraints.enforce(constraints.check_constraints(after, reports.daily_series(after)))
+    load_trusted(spark, incoming, files, cfg, whole_table=True, numbers_path=wh.file_numbers)
+    check_layers(spark, incoming)
     run_concurrently([
         lambda: replace_partitions(read_raw(spark, incoming), wh.raw, files),
         lambda: replace_partitions(read_trusted(spark, incoming), wh.trusted, files, sort_within=["start_date"]),

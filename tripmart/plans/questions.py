@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripmart.config import DEFAULT_RULES
 from tripmart.operators import cleaning, forecast, model, profiling, reports
 from tripmart.operators.percentiles import approx_percentiles, exact_percentiles, prob_label
+from tripmart.operators.sensitivity import answer_sensitivity as sensitivity
 from tripmart.operators.stats import distance_summary
 from tripmart.operators.trusted import derive_trip_measures as derive_measures
 from tripmart.plans.inputs import (
@@ -30,6 +31,11 @@ from tripmart.plans.inputs import (
 from tripmart.sources.trips import scan_monthly
 
 
+def answer_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four answers with each plausibility rule left out in turn, to see which answer hangs on which rule."""
+    return sensitivity(raw_rows(spark, data_dir))
+
+
 def total_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 1: how many trusted trips there are."""
     return reports.total_trips(trusted_trips(spark, data_dir))

@@ -17,7 +17,9 @@ from tripmart.operators.trusted import to_trusted
 from tripmart.sources.conform import to_raw
 from tripmart.operators.stats import distance_summary
 from tripmart.plans import loads
-from tripmart.plans.inputs import REDELIVERY_TABLE, TRIP_TABLE, table_path, trusted_trips
+from tripmart.plans.monthly import load_months
+from tripmart.plans.file_numbers import file_numbers
+from tripmart.plans.inputs import LANDING_TABLE, REDELIVERY_TABLE, TRIP_TABLE, source_rows, table_path, trusted_trips
 from tripmart.plans.warehouse import (
     Warehouse,
     create_layers,
@@ -79,7 +81,9 @@ def stored_trusted(spark: SparkSession, data_dir: str, purpose: str) -> Warehous
     storing raw and the quarantine.
     """
     wh = new_warehouse(spark, purpose)
-    trusted = to_trusted(to_raw(delivered(spark, data_dir)), with_ids=True)
+    rows = delivered(spark, data_dir)
+    numbers = file_numbers(spark, wh.file_numbers, [r[0] for r in rows.select("source_file").distinct().collect()])
+    trusted = to_trusted(to_raw(rows), with_ids=True, numbers=numbers)
     replace_partitions(trusted, wh.trusted, sort_within=["start_date"], whole_table=True)
     return wh
 
@@ -151,6 +155,13 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.full_rebuild(spark, delivered(spark, data_dir), new_warehouse(spark, "rebuild"))
 
 
+def landing_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year loaded month by month from the landing objects; what became of each month."""
+    wh = new_warehouse(spark, "landing-rebuild")
+    outcome = load_months(spark, source_rows(spark, data_dir, LANDING_TABLE), wh.path("landing", "staged"), wh)
+    return outcome.select("source_file", "loaded", "raw_rows", "trusted_rows")
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constraint counts on stored trusted and daily series; fails on any violation."""
     return loads.check_layers(spark, stored_trusted(spark, data_dir, "constraints"))

@@ -6,6 +6,8 @@ A warehouse is one root folder::
     <root>/trusted/trips        partitioned by source_file, sorted by start_date
     <root>/trusted/discarded    partitioned by source_file
     <root>/refined/<table>      one small table per report
+    <root>/loads/file_numbers   a number per delivered file, for its trips' keys
+    <root>/loads/months         what became of each month that was loaded alone
 
 Loading a file replaces that file's partition and nothing else: the new rows
 are written with dynamic partition overwrite, which swaps partitions in only
@@ -69,6 +71,14 @@ class Warehouse:
     def discarded(self) -> str:
         return self.path("trusted", "discarded")
 
+    @property
+    def file_numbers(self) -> str:
+        return self.path("loads", "file_numbers")
+
+    @property
+    def ledger(self) -> str:
+        return self.path("loads", "months")
+
     def refined(self, table: str) -> str:
         return self.path("refined", table)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.config import DEFAULT_RULES, RuleConfig
 from tripmart.operators.trusted import to_trusted
+from tripmart.plans.file_numbers import file_numbers
 from tripmart.schema import SOURCE_TABLE_SCHEMA
 from tripmart.sources.conform import to_raw
 from tripmart.sources.trips import number_by_spans, row_spans
@@ -15,6 +16,7 @@ from tripmart.sources.trips import number_by_spans, row_spans
 BATCH = "ingest_batch"
 # Per-file row counters of a streamed table live beside its data, in a folder readers skip.
 OFFSETS_FOLDER = "_row_offsets"
+NUMBERS_FOLDER = "_file_numbers"
 
 
 def trip_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -69,10 +71,12 @@ def raw_batch_writer(path: str):
     return write
 
 
-def trusted_batch_writer(path: str, cfg: RuleConfig):
+def trusted_batch_writer(path: str, cfg: RuleConfig, numbers_path: str | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         numbered, counters = number_in_stream(batch, path, batch_id)
-        append_batch(to_trusted(to_raw(numbered), cfg, with_ids=True), path, batch_id)
+        files = [r["source_file"] for r in counters.select("source_file").collect()]
+        numbers = file_numbers(batch.sparkSession, numbers_path or f"{path}/{NUMBERS_FOLDER}", files)
+        append_batch(to_trusted(to_raw(numbered), cfg, with_ids=True, numbers=numbers), path, batch_id)
         record_offsets(counters, path, batch_id)
 
     return write
@@ -101,6 +105,10 @@ def start_trusted_ingest(
     checkpoint: str,
     cfg: RuleConfig = DEFAULT_RULES,
     available_now: bool = True,
+    numbers_path: str | None = None,
 ) -> StreamingQuery:
-    """Clean arriving rows and append the trusted trips, exactly once, with unique keys."""
-    return start_append(stream, trusted_batch_writer(trusted_path, cfg), checkpoint, "trusted_ingest", available_now)
+    """Clean arriving rows and append the trusted trips, exactly once, with unique keys.
+
+    The files' numbers are stored at ``numbers_path``, by default beside the trips.
+    """
+    return start_append(stream, trusted_batch_writer(trusted_path, cfg, numbers_path), checkpoint, "trusted_ingest", available_now)
