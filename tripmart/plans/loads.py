@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.config import DEFAULT_RULES, RuleConfig
+from tripmart.descriptions import REQUIRED
 from tripmart.operators import cleaning, constraints, reports
 from tripmart.operators.stats import distance_summary
 from tripmart.operators.trusted import to_trusted
@@ -56,9 +57,10 @@ def load_raw(
     """Replace the raw rows of every delivered file in ``source``; rows per file.
 
     ``source`` has the source columns, ``source_file`` and ``source_row``.
-    No row is rejected.  ``whole_table`` replaces the entire raw layer.
+    No row is rejected, but one without its file's name stops the load before anything
+    is built on it.  ``whole_table`` replaces the entire raw layer.
     """
-    written = replace_partitions(to_raw(source), wh.raw, files, whole_table=whole_table)
+    written = replace_partitions(to_raw(source), wh.raw, files, whole_table=whole_table, required=REQUIRED["raw"])
     loaded = sorted(set(written) | set(files or []))
     return counts_per_file(read_raw(spark, wh, loaded), loaded)
 
@@ -126,6 +128,7 @@ def full_rebuild(
     wh: Warehouse,
     cfg: RuleConfig = DEFAULT_RULES,
     register: bool = True,
+    database: str = "tripmart",
 ) -> DataFrame:
     """Files to raw, trusted and refined, from scratch; the per-file load audit.
 
@@ -140,10 +143,10 @@ def full_rebuild(
     check_layers(spark, wh)
     run_concurrently(
         [lambda: materialize_refined(spark, wh, cfg)]
-        + ([lambda: register_tables(spark, wh, refined=False)] if register else [])
+        + ([lambda: register_tables(spark, wh, database, refined=False)] if register else [])
     )
     if register:
-        register_tables(spark, wh, layers=False, analyze=())
+        register_tables(spark, wh, database, layers=False)
     counts = spark.createDataFrame(
         [(r["source_file"], r["rows"], trusted_counts.get(r["source_file"], 0)) for r in raw_counts],
         "source_file string, raw_rows bigint, trusted_rows bigint",

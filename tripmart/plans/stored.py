@@ -7,6 +7,7 @@ reads back from storage.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from tripmart.sources.conform import to_raw
 from tripmart.operators.stats import distance_summary
 from tripmart.plans import loads
 from tripmart.plans.monthly import load_months
+from tripmart.plans.dictionary import data_dictionary
 from tripmart.plans.file_numbers import file_numbers
 from tripmart.plans.inputs import LANDING_TABLE, REDELIVERY_TABLE, TRIP_TABLE, source_rows, table_path, trusted_trips
 from tripmart.plans.warehouse import (
@@ -162,6 +164,13 @@ def landing_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.select("source_file", "loaded", "raw_rows", "trusted_rows")
 
 
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary of a fully loaded warehouse, from tables registered under a name of their own."""
+    database = f"tripmart_{uuid.uuid4().hex[:12]}"
+    loads.full_rebuild(spark, delivered(spark, data_dir), new_warehouse(spark, "catalog"), database=database)
+    return data_dictionary(spark, database)
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constraint counts on stored trusted and daily series; fails on any violation."""
     return loads.check_layers(spark, stored_trusted(spark, data_dir, "constraints"))

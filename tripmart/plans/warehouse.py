@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.descriptions import described
+from tripmart.operators.constraints import ConstraintViolation
 from tripmart.schema import RAW_SCHEMA, TRUSTED_NAMES
 
 log = logging.getLogger("tripmart")
@@ -115,17 +118,21 @@ def replace_partitions(
     column: str = "source_file",
     sort_within: list[str] | None = None,
     whole_table: bool = False,
+    required: Sequence[str] = (),
 ) -> list[str]:
     """Write ``df`` partitioned by ``column``, replacing exactly the partitions it holds.
 
     ``files`` names partitions that must be replaced even if ``df`` has no
     row for them; those are emptied after the write commits.  With
     ``whole_table`` the table is replaced entirely instead (a full rebuild).
+    NULLs in ``required`` columns are counted as the rows are written, and raise
+    an error afterwards, so that nothing is built on such a table.
     Returns the partition values that received rows.
     """
     spark = df.sparkSession
     seen = Observation(f"written-{uuid.uuid4().hex[:8]}")
-    observed = df.observe(seen, F.collect_set(F.col(column)).alias("values"))
+    nulls = [F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in required]
+    observed = df.observe(seen, F.collect_set(F.col(column)).alias("values"), *nulls)
     if sort_within:
         observed = observed.sortWithinPartitions(column, *sort_within)
     writer = observed.write.mode("overwrite").partitionBy(column)
@@ -133,6 +140,9 @@ def replace_partitions(
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     written = list(seen.get.get("values") or [])
+    missing = {name: seen.get[f"null_{name}"] for name in required if seen.get.get(f"null_{name}")}
+    if missing:
+        raise ConstraintViolation(f"NULL in required columns of {path}: " + ", ".join(f"{name}={n}" for name, n in missing.items()))
     for value in sorted(set(files or []) - set(written)):
         schema = T.StructType([f for f in df.schema.fields if f.name != column])
         write_empty(spark, schema, partition_dir(spark, path, column, value))
@@ -222,11 +232,11 @@ def register_tables(
     spark: SparkSession,
     wh: Warehouse,
     database: str = "tripmart",
-    analyze: tuple[str, ...] = ("trusted_trips",),
+    analyze: tuple[str, ...] = ("trusted_trips", *REFINED_DESCRIPTIONS),
     layers: bool = True,
     refined: bool = True,
 ) -> None:
-    """Register the stored tables in the session catalog with descriptions.
+    """Register the stored tables in the session catalog, with descriptions of tables and columns.
 
     Tables are external (they point at the warehouse folders), so dropping a
     registration never touches data.  Tables named in ``analyze`` also get
@@ -237,20 +247,26 @@ def register_tables(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     entries = []
     if layers:
+        schemas = {"raw_trips": ("raw", RAW_SCHEMA), "trusted_trips": ("trusted", trusted_schema(spark)), "trusted_discarded": ("raw", discarded_schema(spark))}
         entries += [
-            (f"{layer}_{table}", wh.path(layer, table), text, True) for (layer, table), text in LAYER_DESCRIPTIONS.items()
+            (f"{layer}_{table}", wh.path(layer, table), text, *schemas[f"{layer}_{table}"]) for (layer, table), text in LAYER_DESCRIPTIONS.items()
         ]
     if refined:
-        entries += [(name, wh.refined(name), text, False) for name, text in REFINED_DESCRIPTIONS.items()]
-    for name, path, text, partitioned in entries:
+        entries += [(name, wh.refined(name), text, name, None) for name, text in REFINED_DESCRIPTIONS.items()]
+    statements = []
+    for name, path, text, described_as, schema in entries:
         if not exists(spark, path):
             continue
+        partitioned = schema is not None
         full = f"{database}.{name}"
         comment = text.replace("'", "''")
         spark.sql(f"DROP TABLE IF EXISTS {full}")
-        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}' COMMENT '{comment}'")
+        columns = described(described_as, schema or spark.read.parquet(path).schema)
+        by_file = "PARTITIONED BY (source_file) " if partitioned else ""
+        spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet {by_file}LOCATION '{path}' COMMENT '{comment}'")
         if partitioned:
             spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
         if name in analyze:
-            cols = ", ".join(STATISTICS_COLUMNS)
-            spark.sql(f"ANALYZE TABLE {full} COMPUTE STATISTICS FOR COLUMNS {cols}")
+            cols = f"COLUMNS {', '.join(STATISTICS_COLUMNS)}" if partitioned else "ALL COLUMNS"
+            statements.append(f"ANALYZE TABLE {full} COMPUTE STATISTICS FOR {cols}")
+    run_concurrently([lambda s=statement: spark.sql(s) for statement in statements])
