@@ -37,9 +37,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
         .withColumn("room_per_weight", F.col("room") / F.col("weight"))
     )
     left = F.sum("source_size").over(everything) * float(share) - F.coalesce(F.sum("room").over(before), F.lit(0.0))
-    level = ranked.withColumn("level", left / F.sum("weight").over(after))
+    level = ranked.withColumn("level", left / F.sum("weight").over(after)).withColumn("place", F.row_number().over(by_room))
     # The first source with room for its share at this level sets the level of all after it.
-    settled = F.min(F.when(F.col("room_per_weight") >= F.col("level"), F.struct("room_per_weight", "level")))
+    settled = F.min(F.when(F.col("room_per_weight") >= F.col("level"), F.struct("place", "level")))
     common = F.coalesce(settled.over(everything)["level"], F.lit(math.inf))
     return level.select(
         "source", "source_size", F.least(F.col("room"), common * F.col("weight")).alias("target")
@@ -87,7 +87,7 @@ def mix_sources(
     weights: tuple[float, ...] = (5, 2, 1),
     share: float = 1.5,
     max_repeats: float = 2,
-    block_words: int = 128,
+    block_words: int | None = None,
     shards: int = 16,
     seed: int = 17,
 ) -> DataFrame:
@@ -96,7 +96,8 @@ def mix_sources(
     ``docs`` needs doc_id, source and text; other columns are ignored. Returns doc_id, size,
     source_size, target, taken, and first_shard (the shard that its first taken word goes to, null if
     nothing is taken). Null and empty texts have size 0 and give nothing; documents without a source
-    form a source of their own; repeated rows count separately; no rows give no rows. The same rows
+    form a source of their own. Blocks have ``block_words`` words, by default 128, or a 16th of the least
+    target if that is less, so that small sources give their share too. Repeated rows count separately; no rows give no rows. The same rows
     and seed give the same mix, however they are partitioned.
     """
     place = F.xxhash64(F.lit(seed), "doc_id", "size")
@@ -114,6 +115,9 @@ def mix_sources(
         source_targets(totals.groupBy("source").agg(F.sum("bucket_size").alias("source_size")), weights, share, max_repeats),
         "mix-targets",
     )
+    if block_words is None:
+        least = targets.where("target > 0").agg(F.min("target")).first()[0] or 0
+        block_words = min(128, max(1, int(least / 16)))
     quotas = shard_quotas(targets, block_words, shards).groupBy(F.col("source").alias("s")).agg(
         F.sum("blocks").alias("blocks"), F.sort_array(F.collect_list("blocks_so_far")).alias("shard_ends")
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from tripmart.llm.tables import map_batches, stored
 #: The split pattern of byte-level BPE vocabularies of this kind.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
+#: All characters that the split pattern takes for blanks.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 _BATCH_BYTES = 8_000_000
 _TOKENS_SCHEMA = "doc_id long, task int, start_in_task long, n_tokens long, ids binary"
@@ -43,6 +46,24 @@ def load_encoding(ranks_file: bytes) -> tiktoken.Encoding:
     )
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text. The split pattern gives up on very long runs of blanks, which are then cut out first.
+
+    Such a run is one piece for the byte pairs, but for its last character, which belongs to what follows.
+    """
+    try:
+        return encoding.encode(text, allowed_special="all")
+    except ValueError:
+        ids, start = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            followed = run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end())
+            end = run.end() - 1 if followed else run.end()
+            ids += encoding.encode(text[start : run.start()], allowed_special="all")
+            ids += encoding._encode_single_piece(text[run.start() : end].encode())
+            start = end
+        return ids + encoding.encode(text[start:], allowed_special="all")
+
+
 def tokenize(docs: DataFrame, ranks_file: bytes, separator_id: int = 0) -> DataFrame:
     """Token ids of every document, each followed by the separator, with their place in the task that made them."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks_file)  # one vocabulary
@@ -60,7 +81,7 @@ def tokenize(docs: DataFrame, ranks_file: bytes, separator_id: int = 0) -> DataF
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = encode_text(encoding, text.as_py() or "")
                 ids.append(separator_id)
                 packed = np.array(ids, dtype="<u2" if encoding.n_vocab <= 2**16 else "<u4").tobytes()
                 rows.append((doc_id.as_py(), task, start, len(ids), packed))

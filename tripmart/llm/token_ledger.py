@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.packing import load_encoding
+from tripmart.llm.packing import encode_text, load_encoding
 from tripmart.llm.tables import map_batches
 
 GROUP = ("source", "lang", "tokenizer")
@@ -29,7 +29,7 @@ def count_tokens(docs: DataFrame, ranks_file: bytes, tokenizer: str) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(shared.value)
         for batch in batches:
-            counts = [len(encoding.encode(text.as_py() or "", allowed_special="all")) for text in batch.column("text")]
+            counts = [len(encode_text(encoding, text.as_py() or "")) for text in batch.column("text")]
             columns = [*(batch.column(name) for name in ("doc_id", "source", "lang")), pa.array(counts, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "lang", "tokens"])
 
