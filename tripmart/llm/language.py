@@ -7,11 +7,11 @@ second language rejects the text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 #: Texts are encoded in pieces of this many bytes, so that a long text keeps leaning on the dictionary
 #: instead of on its own earlier lines.
 PIECE_BYTES = 8000
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _ONLY_LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 #: Every dictionary ends in these bytes and every piece begins with them. Without something to
 #: compress, the encoder would store the shortest texts as they are, at the same size in all languages.
@@ -37,14 +37,14 @@ def plain_letters(text: str) -> bytes:
 
 
 def language_samples(labelled: DataFrame, sample_rows: int = 128, sample_chars: int = 800) -> dict[str, bytes]:
-    """Dictionary content of each language, from (doc_id, text, lang) rows with both set.
+    """Dictionary content of each language, from (text, lang) rows with both set.
 
-    At most ``sample_rows`` texts a language, those with the smallest hash of doc_id, give
+    At most ``sample_rows`` texts a language, those with the smallest hash, give
     ``sample_chars`` characters each from a place set by that hash. This bounds the sample to about
     100 kB a language at any corpus size.
     """
     labelled = labelled.where("text is not null and lang is not null and length(text) > 0").withColumn(
-        "draw", F.abs(F.xxhash64(F.lit("language sample"), "doc_id"))
+        "draw", F.abs(F.xxhash64(F.lit("language sample"), "text"))
     )
     order = Window.partitionBy("lang").orderBy("draw")
     chosen = labelled.select("lang", "draw").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= sample_rows)

@@ -152,8 +152,5 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
         F.col("doc_id").alias("mixed_id"), F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("copies")
     )
     copies = copies.groupBy("mixed_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    return (
-        docs.join(copies, key == F.col("mixed_id"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*docs.columns)
-    )
+    rows = docs.select(F.struct("*").alias("row"), key.alias("mixed_id")).join(copies, "mixed_id")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

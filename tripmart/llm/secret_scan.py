@@ -136,12 +136,24 @@ def report_secrets(docs: DataFrame, **settings) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` with every live-looking secret replaced by ``[SECRET]``; copied examples stay."""
-    found = find_secrets(docs, **settings).where("live").groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("h")).agg(
-        F.array_sort(F.collect_set("match"), lambda a, b: F.length(b) - F.length(a)).alias("secrets")
-    )
-    text = F.aggregate("secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(SECRET_MARK)))
-    joined = docs.withColumn("h0", F.xxhash64(F.coalesce("text", F.lit("")))).join(
-        found, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("h0") == F.col("h")), "left"
+    """``docs`` with every live-looking secret replaced by ``[SECRET]``; copied examples stay.
+
+    Secrets are cut out by their places, and those that overlap become one mark. Null texts stay null.
+    """
+    found = find_secrets(docs, **settings).where("live").groupBy("doc_id", "text_hash").agg(
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("secrets")
     )
-    return joined.withColumn("text", F.when(F.col("secrets").isNull(), F.col("text")).otherwise(text)).select(*docs.columns)
+    kept = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("d"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("h"))
+    text = F.col("row.text")
+
+    def cut(done: Column, secret: Column) -> Column:
+        """The text up to a secret's end, with a mark for it unless the last one covers its start."""
+        start, end = secret["start"].cast("int"), secret["end"].cast("int")
+        between = F.substring(text, done["end"] + 1, start - done["end"])
+        marked = F.when(start >= done["end"], F.concat(done["marked"], between, F.lit(SECRET_MARK))).otherwise(done["marked"])
+        return F.struct(marked.alias("marked"), F.greatest(done["end"], end).alias("end"))
+
+    begin = F.struct(F.lit("").alias("marked"), F.lit(0).alias("end"))
+    redacted = F.aggregate("secrets", begin, cut, lambda done: F.concat(done["marked"], F.substring(text, done["end"] + 1, F.length(text))))
+    joined = kept.join(found, F.col("d").eqNullSafe(F.col("doc_id")) & (F.col("h") == F.col("text_hash")), "left")
+    return joined.select(F.col("row").withField("text", F.when(F.col("secrets").isNull(), text).otherwise(redacted)).alias("row")).select("row.*")

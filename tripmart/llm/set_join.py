@@ -306,5 +306,6 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     """
     groups = join_similar(docs, shingle_words, percent)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    first = docs.join(kept, F.col("doc_id") == F.col("kept_id")).select(*docs.columns).dropDuplicates(["doc_id"])
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("kept_id"))
+    first = rows.join(kept, "kept_id").dropDuplicates(["kept_id"]).select("row.*")
     return first.unionByName(docs.where("doc_id is null"))
