@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tripmart.llm import collocations, decontamination, ranked_search
 from tripmart.llm.phrase_index import PhraseIndex
@@ -116,6 +117,12 @@ def test_phrases_that_the_sample_misses(spark, monkeypatch):
     assert {tuple(r) for r in found} == phrases_by_brute_force(texts, ["en"] * 60, 20, 5, 100)
 
 
+def test_phrases_are_described_when_rows_change_their_order(spark, monkeypatch):
+    texts = [sentences(i, 60) for i in range(40)]
+    docs = documents(spark, texts, langs=("en",)).repartition(3, F.rand())
+    assert {tuple(r) for r in collocations.mine_phrases(docs, 20, top=100).collect()} == phrases_by_brute_force(texts, ["en"] * 40, 20, 5, 100)
+
+
 def test_phrases_of_empty_tables(spark):
     assert collocations.mine_phrases(documents(spark, ["a b"]).limit(0)).count() == 0
     assert collocations.mine_phrases(documents(spark, [None, ""])).count() == 0
