@@ -77,7 +77,9 @@ def as_text(c: Column, dtype: T.DataType) -> Column:
         return c.cast("string")  # decimals keep their scale as text, e.g. 12.30
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.substring(c.cast("string"), 1, 19)  # date_format would shift times that the session's zone skips
+    if isinstance(dtype, T.TimestampType):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     return c.cast("string")
 

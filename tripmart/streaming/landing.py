@@ -66,13 +66,8 @@ def landing_batch_writer(
             actions.filter(F.col("action").isin("unwrapped", "copied")).select("path"), "path", "left_semi"
         )
         append_batch(to_raw(landing.landing_rows(usable)), raw_path, batch_id)
-        loaded = (
-            batch.sparkSession.read.parquet(raw_path)
-            .filter(F.col(BATCH) == batch_id)
-            .groupBy(F.col("source_file").alias("staged_name"))
-            .agg(F.count(F.lit(1)).alias("raw_rows"))
-        )
-        result = actions.join(loaded, "staged_name", "left").select(
+        loaded = landing.row_counts(usable)
+        result = actions.join(loaded, "path", "left").select(
             "path",
             "action",
             F.when(F.col("action").isin("unwrapped", "copied"), F.coalesce("raw_rows", F.lit(0)))
