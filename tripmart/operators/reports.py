@@ -221,13 +221,13 @@ def longest_by_duration(trusted: DataFrame) -> DataFrame:
     return top_trips(trusted, duration_order(), 1)
 
 
-def longest_trips(trusted: DataFrame) -> DataFrame:
+def longest_trips(trusted: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
     """Both readings of question 3, one row each, tagged by criterion.
 
     Both winners come from one pass: a ``min`` over an ordered struct per
     criterion (the measure negated first, then the tie-breaks, then the
     columns the answer still needs), combined map-side.  No row when there
-    are no trips.
+    are no trips.  ``groups`` asks for the winners of each group.
     """
     by_distance = F.struct(
         (-F.col("distance_miles")).alias("k"), "start_ts", "end_ts", "distance_km", "total_amount", "trip_id",
@@ -237,7 +237,7 @@ def longest_trips(trusted: DataFrame) -> DataFrame:
         (-F.col("duration_minutes")).alias("k"), "start_ts", "distance_miles", "distance_km", "total_amount",
         "trip_id", "end_ts",
     )
-    best = trusted.agg(F.min(by_distance).alias("d"), F.min(by_duration).alias("m"))
+    best = trusted.groupBy(*groups).agg(F.min(by_distance).alias("d"), F.min(by_duration).alias("m"))
 
     def answer(tag: str, w: str, miles: Column, minutes: Column) -> Column:
         return F.struct(
@@ -253,6 +253,7 @@ def longest_trips(trusted: DataFrame) -> DataFrame:
         )
 
     rows = best.select(
+        *groups,
         F.inline(
             F.array(
                 answer("distance", "d", -F.col("d.k"), F.col("d.duration_minutes")),

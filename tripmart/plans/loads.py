@@ -29,6 +29,7 @@ from tripmart.plans.warehouse import (
     write_refined,
 )
 from tripmart.plans.file_numbers import file_numbers
+from tripmart.plans.partials import refresh_refined
 from tripmart.plans.workspace import fresh_root
 from tripmart.sources.conform import to_raw
 
@@ -171,7 +172,8 @@ def reload_files(
     The new rows are loaded and checked in a folder of their own first.  A row that
     can't be loaded or a violated constraint therefore leaves every layer as it was.
     Each file has its own range of trip keys, so the trips of other files need no
-    check.  Files absent from ``source`` keep their rows.  Returns the reloaded files.
+    check, and the refined tables take their part of the reports from storage (see
+    :mod:`tripmart.plans.partials`).  Files absent from ``source`` keep their rows.  Returns the reloaded files.
     """
     files = sorted(r[0] for r in source.select("source_file").distinct().collect())
     incoming = Warehouse(fresh_root(spark, "incoming"))
@@ -183,7 +185,7 @@ def reload_files(
         lambda: replace_partitions(read_trusted(spark, incoming), wh.trusted, files, sort_within=["start_date"]),
         lambda: replace_partitions(read_discarded(spark, incoming), wh.discarded, files),
     ])
-    materialize_refined(spark, wh, cfg)
+    refresh_refined(spark, wh, cfg)
     if register:
         register_tables(spark, wh)
     return files
