@@ -423,3 +423,30 @@ def payment_mix(trusted: DataFrame) -> DataFrame:
         F.col("trips").cast("long"),
         round_ratio(F.col("trips") * 100, F.sum("trips").over(per_file), 2, 5).alias("share_pct"),
     )
+
+
+def zone_report(trusted: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups, drop-offs and revenue per month for each zone, borough and the city.
+
+    A trip counts in the month it starts in. Trips are reduced to pairs of zones first, which both
+    ends are then counted from. Codes that ``zones`` (LocationID, Borough, Zone) lacks have no borough.
+    """
+    pairs = trusted.groupBy(F.date_format("start_date", "yyyy-MM").alias("start_month"), "pickup_location_id", "dropoff_location_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")
+    )
+    none = F.lit(0).cast("long")
+    ends = F.array(
+        F.struct(F.col("pickup_location_id").alias("location_id"), F.col("n").alias("pickups"), none.alias("dropoffs"), F.col("amount")),
+        F.struct(F.col("dropoff_location_id").alias("location_id"), none.alias("pickups"), F.col("n").alias("dropoffs"), F.lit(0).cast("decimal(20,2)").alias("amount")),
+    )
+    sums = [F.sum(name).alias(name) for name in ("pickups", "dropoffs", "amount")]
+    per_code = pairs.select("start_month", F.inline(ends)).groupBy("start_month", "location_id").agg(*sums)
+    names = zones.select(F.col("LocationID").cast("int").alias("location_id"), F.col("Borough").alias("borough"), F.col("Zone").alias("zone_name"))
+    named = per_code.join(names, "location_id", "left").withColumn("level", F.lit("zone"))
+    boroughs = named.groupBy("start_month", "borough").agg(*sums).withColumn("level", F.lit("borough"))
+    city = named.groupBy("start_month").agg(*sums).withColumn("level", F.lit("city"))
+    every = named.unionByName(boroughs, allowMissingColumns=True).unionByName(city, allowMissingColumns=True)
+    return every.select(
+        "start_month", "level", "borough", "location_id", "zone_name", "pickups", "dropoffs",
+        F.coalesce("amount", F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+    )

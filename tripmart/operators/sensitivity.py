@@ -20,6 +20,21 @@ def failed_rules(cfg: RuleConfig = DEFAULT_RULES) -> Column:
     return reduce(Column.__add__, bits)
 
 
+def answers_by(distances: DataFrame, group: str) -> DataFrame:
+    """The answers for each value of ``group``, from rows of distances.
+
+    A row stands for ``_n`` trips of ``distance_miles``, of which ``_on_day`` started and ended on the reference
+    day and the first started on ``_first_day``.
+    """
+    added = distances.groupBy(group, "distance_miles").agg(
+        F.sum("_n").alias("_n"), F.sum("_on_day").alias("_on_day"), F.min("_first_day").alias("_first_day")
+    )
+    _, totals, columns = summary_expressions((group,), with_km=False, with_quartiles=True)
+    totals = [*totals, F.sum("_on_day").alias("started_and_ended"), F.max_by("_first_day", "distance_miles").alias("longest_day")]
+    summed = summarise_cumulative(with_cumulative_counts(added, "distance_miles", (group,)), (group,), totals)
+    return summed.select(*columns, "started_and_ended", "longest_day")
+
+
 def answer_sensitivity(raw: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """The four answers with all rules (``left_out_rule`` 0) and with each rule left out in turn.
 
@@ -34,14 +49,7 @@ def answer_sensitivity(raw: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataF
     )
     only = F.when(F.col("_failed") > 0, F.array((F.log2("_failed") + 1).cast("int")))
     left_out = distances.select(F.explode(F.coalesce(only, F.sequence(F.lit(0), F.lit(len(rules.RULES))))).alias("left_out_rule"), "*")
-    kept = left_out.groupBy("left_out_rule", "distance_miles").agg(
-        F.sum("_n").alias("_n"), F.sum("_on_day").alias("_on_day"), F.min("_first_day").alias("_first_day")
-    )
-    groups = ("left_out_rule",)
-    _, totals, columns = summary_expressions(groups, with_km=False, with_quartiles=True)
-    totals = [*totals, F.sum("_on_day").alias("started_and_ended"), F.max_by("_first_day", "distance_miles").alias("longest_day")]
-    answers = summarise_cumulative(with_cumulative_counts(kept, "distance_miles", groups), groups, totals)
-    answers = answers.select(*columns, "started_and_ended", "longest_day")
+    answers = answers_by(left_out, "left_out_rule")
     every = raw.sparkSession.range(len(rules.RULES) + 1).select(F.col("id").cast("int").alias("left_out_rule"))
     return every.join(answers, "left_out_rule", "left").select(
         "left_out_rule", *[F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name) for name in ("trips", "started_and_ended")], "longest_day",

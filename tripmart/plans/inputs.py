@@ -20,6 +20,7 @@ REDELIVERY_TABLE = "trip_redeliveries"
 LATE_TABLE = "late_trips"
 LANDING_TABLE = "landing_files"
 STAGED_TABLE = "staging_manifest"
+ZONE_TABLE = "taxi_zones"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -477,6 +477,19 @@ SELECT per.source_file, per.raw_rows, per.trusted_rows,
 FROM per LEFT JOIN extra USING (source_file)"""
 
 
+# Monthly pickups, drop-offs and revenue per zone, per borough and for the city.
+ZONE_REPORT = f"""WITH {_trusted()},
+ends AS (SELECT strftime(start_date, '%Y-%m') AS start_month, pickup_location_id AS location_id, 1 AS p, 0 AS d, total_amount AS amount FROM trusted
+         UNION ALL
+         SELECT strftime(start_date, '%Y-%m'), dropoff_location_id, 0, 1, 0 FROM trusted),
+named AS (SELECT ends.*, z.Borough AS borough, z.Zone AS zone_name FROM ends LEFT JOIN taxi_zones z ON z.LocationID = ends.location_id)
+SELECT start_month, 'zone' AS level, borough, CAST(location_id AS INTEGER) AS location_id, zone_name,
+       CAST(SUM(p) AS BIGINT) AS pickups, CAST(SUM(d) AS BIGINT) AS dropoffs, CAST(SUM(amount) AS DECIMAL(20,2)) AS revenue
+FROM named GROUP BY ALL
+UNION ALL SELECT start_month, 'borough', borough, NULL, NULL, SUM(p), SUM(d), SUM(amount) FROM named GROUP BY start_month, borough
+UNION ALL SELECT start_month, 'city', NULL, NULL, NULL, SUM(p), SUM(d), SUM(amount) FROM named GROUP BY start_month"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query whose output is fully determined."""
     out = {
@@ -515,6 +528,7 @@ def oracle_queries() -> dict[str, str]:
         "tip_rate_by_payment": TIP_RATE_BY_PAYMENT,
         "revenue_reconciliation": REVENUE_RECONCILIATION,
         "restated_days": RESTATED_DAYS,
+        "zone_report": ZONE_REPORT,
     }
     out.update(
         {

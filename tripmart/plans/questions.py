@@ -23,6 +23,7 @@ from tripmart.plans.inputs import (
     LATE_TABLE,
     REDELIVERY_TABLE,
     TRIP_TABLE,
+    ZONE_TABLE,
     raw_rows,
     source_rows,
     table_path,
@@ -165,6 +166,11 @@ def zone_pair_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.zone_pair_volume(trusted_trips(spark, data_dir))
 
 
+def zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly pickups, drop-offs and revenue by named zone, with totals per borough and for the city."""
+    return reports.zone_report(trusted_trips(spark, data_dir), source_rows(spark, data_dir, ZONE_TABLE))
+
+
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each payment type among each delivered file's trusted trips."""
     return reports.payment_mix(trusted_trips(spark, data_dir))

@@ -19,9 +19,12 @@ from tripmart.sources.conform import to_raw
 from tripmart.operators.stats import distance_summary
 from tripmart.plans import loads
 from tripmart.plans.monthly import load_months
+from tripmart.plans.revisions import CORRECTED, record_deliveries
+from tripmart.plans.revisions import answer_revisions as revisions
+from tripmart.streaming.late import late_batch_writer
 from tripmart.plans.dictionary import data_dictionary
 from tripmart.plans.file_numbers import file_numbers
-from tripmart.plans.inputs import LANDING_TABLE, REDELIVERY_TABLE, TRIP_TABLE, source_rows, table_path, trusted_trips
+from tripmart.plans.inputs import LANDING_TABLE, LATE_TABLE, REDELIVERY_TABLE, TRIP_TABLE, source_rows, table_path, trusted_trips
 from tripmart.plans.warehouse import (
     Warehouse,
     create_layers,
@@ -35,7 +38,7 @@ from tripmart.plans.warehouse import (
 )
 from tripmart.plans.workspace import fresh_root
 from tripmart.schema import RAW_NAMES, TRUSTED_NAMES
-from tripmart.sources.trips import read_trip_table
+from tripmart.sources.trips import read_trip_table, read_with_positions
 
 
 def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
@@ -164,6 +167,20 @@ def landing_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.select("source_file", "loaded", "raw_rows", "trusted_rows")
 
 
+def answer_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All deliveries of the year loaded in order, and the answers as they stood after each."""
+    wh = new_warehouse(spark, "revisions")
+    first, corrected = delivered(spark, data_dir), delivered(spark, data_dir, REDELIVERY_TABLE)
+    loads.full_rebuild(spark, first, wh, register=False)
+    record_deliveries(spark, wh, "first", first)
+    late = read_with_positions(spark, table_path(data_dir, LATE_TABLE))
+    late_batch_writer(wh, "late")(late, 0)
+    record_deliveries(spark, wh, "late", late)
+    loads.reload_files(spark, corrected, wh, register=False)
+    record_deliveries(spark, wh, CORRECTED, corrected)
+    return revisions(spark, wh)
+
+
 def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data dictionary of a fully loaded warehouse, from tables registered under a name of their own."""
     database = f"tripmart_{uuid.uuid4().hex[:12]}"

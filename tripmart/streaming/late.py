@@ -51,7 +51,9 @@ def _move(spark: SparkSession, aside: str, table: str, prefix: str) -> None:
                 raise OSError(f"{file} can't be moved to {folder}")
 
 
-def late_batch_writer(wh: Warehouse, name: str, cfg: RuleConfig):
+def late_batch_writer(wh: Warehouse, name: str, cfg: RuleConfig = DEFAULT_RULES):
+    """A function that appends the numbered batches it is given; also for batches that come without a stream."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         aside = wh.path("loads", f"{name}/batch={batch_id}")
