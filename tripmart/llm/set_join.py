@@ -134,15 +134,19 @@ def heavy_size(costs: list[tuple[int, float, float]]) -> int:
 
 
 def _lookup_keys(sets: DataFrame, heavy: int, percent: int) -> DataFrame:
-    """(key, set_key, n, single): pairs of first shingles for light sets, single ones for those that may meet heavy ones."""
+    """Pairs of first shingles for light sets, single ones for those that may meet heavy ones: (key, set_key, n, single, place).
+
+    ``place`` counts a single shingle's place among its set's from the end of the common order: 1 is the last of the first shingles.
+    """
     pairs = F.flatten(
         F.transform("first", lambda a, i: F.transform(F.expr("first"), lambda b, j: F.when(j > i, F.xxhash64(a, b))))
     )
-    light = sets.where(F.col("n") < heavy).select(F.explode(F.array_compact(pairs)).alias("key"), "set_key", "n", F.lit(False).alias("single"))
-    single = sets.where(F.col("n") * 100 >= heavy * percent).select(
-        F.explode(F.slice("first", 1, F.greatest(F.size("first") - 1, F.lit(1)))).alias("key"), "set_key", "n", F.lit(True).alias("single")
+    light = sets.where(F.col("n") < heavy).select(
+        F.explode(F.array_compact(pairs)).alias("key"), "set_key", "n", F.lit(False).alias("single"), F.lit(None).cast("int").alias("place")
     )
-    return light.unionByName(single)
+    own = F.reverse(F.slice("first", 1, F.greatest(F.size("first") - 1, F.lit(1))))
+    single = sets.where(F.col("n") * 100 >= heavy * percent).select(F.posexplode(own).alias("place", "key"), "set_key", "n", F.lit(True).alias("single"))
+    return light.unionByName(single.withColumn("place", F.col("place") + 1))
 
 
 def _whole_sets(docs: DataFrame, words: int, needed: DataFrame) -> DataFrame:
@@ -237,25 +241,23 @@ def _still_apart(keys: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         .select("key", F.col("main.component").alias("main"))
     )
     left = mixed.join(grouped, "key").where("component <> main").select(
-        "key", "main", "single", F.col("set_key").alias("a"), F.col("n").alias("a_n"), F.col("spare").alias("a_spare"), F.col("component").alias("a_component")
+        "key", "main", "single", F.col("set_key").alias("a"), F.col("n").alias("a_n"), F.col("rest").alias("a_rest"), F.col("component").alias("a_component")
     )
     right = grouped.select(
-        "key", F.col("set_key").alias("b"), F.col("n").alias("b_n"), F.col("spare").alias("b_spare"), F.col("component").alias("b_component")
+        "key", F.col("set_key").alias("b"), F.col("n").alias("b_n"), F.col("rest").alias("b_rest"), F.col("component").alias("b_component")
     )
-    # Of the first shingles that two similar sets share, the rarer half have at least as many more common ones
-    # beside them as the other half. Counting only these spares the longest lists, where near copies all meet.
-    least = _least_shared(percent)
-    half = F.ceil(least / 2)
-    enough = ~F.col("single") | (half <= F.least("a_spare", "b_spare"))
+    # The first shingle that two sets share in the common order has all the others after it. Near copies that differ
+    # too much have lost some of their first shingles to changes, so even the first they share leaves too few.
+    enough = ~F.col("single") | (F.least("a_rest", "b_rest") * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent)
     apart = F.expr("a_component <> b_component and (b_component = main or a < b)")
     # Which of the two is left depends on the key, so they are put in one order before all their keys are counted.
     pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    met = left.join(right, "key").where(_near_in_size(percent) & apart & enough).select(*pair, "single", least.alias("least")).groupBy("a", "b")
-    counted = met.agg(
-        F.count(F.when(F.col("single"), 1)).alias("met"), F.count(F.when(~F.col("single"), 1)).alias("met_pairs"), F.first("least").alias("least")
+    met = left.join(right, "key").where(_near_in_size(percent) & apart & enough).select(*pair, "single", _least_shared(percent).alias("least"))
+    counted = met.groupBy("a", "b").agg(
+        F.max("single").alias("single"), F.count(F.when(~F.col("single"), 1)).alias("met_pairs"), F.first("least").alias("least")
     )
     # Light sets have one more first shingle, and meet in every pair of those that they share.
-    return counted.where("met >= least - ceil(least / 2) + 1 or met_pairs >= least * (least + 1) / 2").select("a", "b")
+    return counted.where("single or met_pairs >= least * (least + 1) / 2").select("a", "b")
 
 
 def join_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) -> DataFrame:
@@ -282,10 +284,11 @@ def join_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     heavy = heavy_size([tuple(row) for row in costs.collect()])
     keys = _lookup_keys(sets, heavy, percent)
     lengths = keys.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
-    commoner = Window.partitionBy("set_key", "single").orderBy(F.desc("length"), F.desc("key"))
+    # What a set can share from a first shingle on: those of its first ones from there that other sets have, and all later ones.
+    later = F.row_number().over(Window.partitionBy("set_key", "single").orderBy("place"))
     central = F.sum("length").over(Window.partitionBy("set_key"))
     # Both windows hold the few first shingles of one set, and share one shuffle.
-    keys = keys.join(lengths, "key").repartition("set_key").withColumn("spare", F.row_number().over(commoner))
+    keys = keys.join(lengths, "key").repartition("set_key").withColumn("rest", later + F.ceil(F.col("n") * percent / 100) - 1).drop("place")
     keys = stored(keys.withColumn("central", central), "shared-keys")
     links = _similar(_with_centre(keys, percent), sets, docs, shingle_words, standing, percent)
     apart = _still_apart(keys, connected_components(links), percent)
