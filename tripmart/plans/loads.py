@@ -27,6 +27,7 @@ from tripmart.plans.warehouse import (
     replace_partitions,
     run_concurrently,
     write_refined,
+    trusted_order,
 )
 from tripmart.plans.file_numbers import file_numbers
 from tripmart.plans.partials import refresh_refined
@@ -86,7 +87,7 @@ def load_trusted(
     numbers = file_numbers(spark, numbers_path or wh.file_numbers, files)
     trusted = to_trusted(raw, cfg, with_ids=True, numbers=numbers)
     run_concurrently([
-        lambda: replace_partitions(trusted, wh.trusted, files, sort_within=["start_date"], whole_table=whole_table),
+        lambda: replace_partitions(trusted, wh.trusted, files, sort_within=trusted_order(), whole_table=whole_table),
         lambda: replace_partitions(cleaning.discarded_rows(raw, cfg), wh.discarded, files, whole_table=whole_table),
     ])
     reasons = cleaning.discards_by_rule(read_discarded(spark, wh).filter(F.col("source_file").isin(files)))
@@ -182,7 +183,7 @@ def reload_files(
     check_layers(spark, incoming)
     run_concurrently([
         lambda: replace_partitions(read_raw(spark, incoming), wh.raw, files),
-        lambda: replace_partitions(read_trusted(spark, incoming), wh.trusted, files, sort_within=["start_date"]),
+        lambda: replace_partitions(read_trusted(spark, incoming), wh.trusted, files, sort_within=trusted_order()),
         lambda: replace_partitions(read_discarded(spark, incoming), wh.discarded, files),
     ])
     refresh_refined(spark, wh, cfg)

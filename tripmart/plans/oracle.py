@@ -490,6 +490,18 @@ UNION ALL SELECT start_month, 'borough', borough, NULL, NULL, SUM(p), SUM(d), SU
 UNION ALL SELECT start_month, 'city', NULL, NULL, NULL, SUM(p), SUM(d), SUM(amount) FROM named GROUP BY start_month"""
 
 
+_PAIR = "pickup_location_id, dropoff_location_id"
+ODOMETER_SUSPECTS = f"""WITH {_trusted()},
+pairs AS (
+  SELECT {_PAIR}, count(*) AS pair_trips, {_quartile("distance_miles", 0.25)} AS q1,
+    {_quartile("distance_miles", 0.5)} AS median_miles, {_quartile("distance_miles", 0.75)} AS q3
+  FROM trusted WHERE pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL GROUP BY ALL
+)
+SELECT {_PAIR}, start_ts, end_ts, distance_miles, total_amount, pair_trips, median_miles,
+  CAST(q3 + 3 * (q3 - q1) AS DECIMAL(14,4)) AS limit_miles
+FROM trusted JOIN pairs USING ({_PAIR}) WHERE distance_miles > q3 + 3 * (q3 - q1)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query whose output is fully determined."""
     out = {
@@ -529,6 +541,7 @@ def oracle_queries() -> dict[str, str]:
         "revenue_reconciliation": REVENUE_RECONCILIATION,
         "restated_days": RESTATED_DAYS,
         "zone_report": ZONE_REPORT,
+        "odometer_suspects": ODOMETER_SUSPECTS,
     }
     out.update(
         {

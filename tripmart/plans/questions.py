@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.config import DEFAULT_RULES
-from tripmart.operators import cleaning, forecast, model, profiling, reports
+from tripmart.operators import cleaning, forecast, model, outliers, profiling, reports
 from tripmart.operators.percentiles import approx_percentiles, exact_percentiles, prob_label
 from tripmart.operators.sensitivity import answer_sensitivity as sensitivity
 from tripmart.operators.stats import distance_summary
@@ -64,6 +64,11 @@ def distance_quartiles(
     return wide.select(F.inline(F.array(*rows)))
 
 
+def odometer_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trusted trips far longer than the others between the same two zones, as a faulty meter reports them."""
+    return outliers.odometer_suspects(trusted_trips(spark, data_dir))
+
+
 def distance_km_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles of trusted kilometres."""
     probs = (0.25, 0.5, 0.75)

@@ -35,6 +35,7 @@ from tripmart.plans.warehouse import (
     register_tables,
     replace_partitions,
     write_refined,
+    trusted_order,
 )
 from tripmart.plans.workspace import fresh_root
 from tripmart.schema import RAW_NAMES, TRUSTED_NAMES
@@ -89,7 +90,7 @@ def stored_trusted(spark: SparkSession, data_dir: str, purpose: str) -> Warehous
     rows = delivered(spark, data_dir)
     numbers = file_numbers(spark, wh.file_numbers, [r[0] for r in rows.select("source_file").distinct().collect()])
     trusted = to_trusted(to_raw(rows), with_ids=True, numbers=numbers)
-    replace_partitions(trusted, wh.trusted, sort_within=["start_date"], whole_table=True)
+    replace_partitions(trusted, wh.trusted, sort_within=trusted_order(), whole_table=True)
     return wh
 
 

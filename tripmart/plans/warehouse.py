@@ -3,7 +3,7 @@
 A warehouse is one root folder::
 
     <root>/raw/trips            partitioned by source_file
-    <root>/trusted/trips        partitioned by source_file, sorted by start_date
+    <root>/trusted/trips        partitioned by source_file, long trips first, each part by start_date
     <root>/trusted/discarded    partitioned by source_file
     <root>/refined/<table>      one small table per report
     <root>/loads/file_numbers   a number per delivered file, for its trips' keys
@@ -55,6 +55,10 @@ STATISTICS_COLUMNS = [
 ]
 
 
+#: Miles from which trips are stored before the others of their file. About one in thirty is as long.
+LONG_TRIP_MILES = 20
+
+
 @dataclass(frozen=True)
 class Warehouse:
     root: str
@@ -116,7 +120,7 @@ def replace_partitions(
     path: str,
     files: list[str] | None = None,
     column: str = "source_file",
-    sort_within: list[str] | None = None,
+    sort_within: list | None = None,
     whole_table: bool = False,
     required: Sequence[str] = (),
 ) -> list[str]:
@@ -209,6 +213,11 @@ def write_refined(df: DataFrame, wh: Warehouse, name: str) -> int:
     return df.sparkSession.read.parquet(wh.refined(name)).count()
 
 
+def trusted_order() -> list:
+    """How trips are ordered within a data file, so that reads of one start date or of the longest trips skip most pages."""
+    return [F.col("distance_miles") < LONG_TRIP_MILES, F.col("start_date")]
+
+
 def run_concurrently(tasks: list) -> list:
     """Run independent Spark actions from threads so their jobs share the cluster."""
     if len(tasks) <= 1:
@@ -220,8 +229,8 @@ def run_concurrently(tasks: list) -> list:
 def optimize_layout(spark: SparkSession, wh: Warehouse, database: str = "tripmart") -> None:
     """Refresh what date and distance queries rely on after a load.
 
-    Trusted is already written sorted by start date within each file, so
-    Parquet row-group statistics let date filters skip data; this registers
+    Trusted is already written in the order of :func:`trusted_order`, so
+    Parquet statistics let date and distance filters skip data; this registers
     the layers and refreshes the trusted table and column statistics used by
     the optimizer.
     """
