@@ -241,14 +241,16 @@ def _still_apart(keys: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         .select("key", F.col("main.component").alias("main"))
     )
     left = mixed.join(grouped, "key").where("component <> main").select(
-        "key", "main", "single", F.col("set_key").alias("a"), F.col("n").alias("a_n"), F.col("rest").alias("a_rest"), F.col("component").alias("a_component")
+        "key", "main", "single", F.col("set_key").alias("a"), F.col("n").alias("a_n"), F.col("rest").alias("a_rest"), F.col("after").alias("a_after"),
+        F.col("component").alias("a_component"),
     )
     right = grouped.select(
-        "key", F.col("set_key").alias("b"), F.col("n").alias("b_n"), F.col("rest").alias("b_rest"), F.col("component").alias("b_component")
+        "key", F.col("set_key").alias("b"), F.col("n").alias("b_n"), F.col("rest").alias("b_rest"), F.col("after").alias("b_after"), F.col("component").alias("b_component")
     )
-    # The first shingle that two sets share in the common order has all the others after it. Near copies that differ
-    # too much have lost some of their first shingles to changes, so even the first they share leaves too few.
-    enough = ~F.col("single") | (F.least("a_rest", "b_rest") * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent)
+    # All that two sets share comes from the first shingle they share on, in the common order. Of the set whose first
+    # shingles end earlier in that order, those that no other set has among its own first ones can't be shared either.
+    most = F.least("a_after", "b_after", F.greatest("a_rest", "b_rest"))
+    enough = ~F.col("single") | (most * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent)
     apart = F.expr("a_component <> b_component and (b_component = main or a < b)")
     # Which of the two is left depends on the key, so they are put in one order before all their keys are counted.
     pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
@@ -284,11 +286,13 @@ def join_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     heavy = heavy_size([tuple(row) for row in costs.collect()])
     keys = _lookup_keys(sets, heavy, percent)
     lengths = keys.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
-    # What a set can share from a first shingle on: those of its first ones from there that other sets have, and all later ones.
+    # From a first shingle on: all of the set's shingles (after), and those of them that some other set has among its first ones
+    # or that come behind the first ones (rest).
     later = F.row_number().over(Window.partitionBy("set_key", "single").orderBy("place"))
+    behind = F.ceil(F.col("n") * percent / 100) - 1
     central = F.sum("length").over(Window.partitionBy("set_key"))
     # Both windows hold the few first shingles of one set, and share one shuffle.
-    keys = keys.join(lengths, "key").repartition("set_key").withColumn("rest", later + F.ceil(F.col("n") * percent / 100) - 1).drop("place")
+    keys = keys.join(lengths, "key").repartition("set_key").withColumn("rest", later + behind).withColumn("after", F.col("place") + behind).drop("place")
     keys = stored(keys.withColumn("central", central), "shared-keys")
     links = _similar(_with_centre(keys, percent), sets, docs, shingle_words, standing, percent)
     apart = _still_apart(keys, connected_components(links), percent)
