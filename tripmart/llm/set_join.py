@@ -33,6 +33,8 @@ COMPARISON_COST = 0.01
 BUCKETS = 256
 #: Bits that tell which documents' whole sets are needed. A document that shares a bit is read in vain, no more.
 NEEDED_BITS = 2**23
+#: Shingles kept beside each lookup key, those just before it in the common order. Their number affects speed, not results.
+KEPT_BEFORE = 3
 
 
 def _document_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -242,19 +244,23 @@ def _still_apart(keys: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     )
     left = mixed.join(grouped, "key").where("component <> main").select(
         "key", "main", "single", F.col("set_key").alias("a"), F.col("n").alias("a_n"), F.col("rest").alias("a_rest"), F.col("after").alias("a_after"),
-        F.col("component").alias("a_component"),
+        F.col("before").alias("a_before"), F.col("component").alias("a_component"),
     )
     right = grouped.select(
-        "key", F.col("set_key").alias("b"), F.col("n").alias("b_n"), F.col("rest").alias("b_rest"), F.col("after").alias("b_after"), F.col("component").alias("b_component")
+        "key", F.col("set_key").alias("b"), F.col("n").alias("b_n"), F.col("rest").alias("b_rest"), F.col("after").alias("b_after"),
+        F.col("before").alias("b_before"), F.col("component").alias("b_component"),
     )
     # All that two sets share comes from the first shingle they share on, in the common order. Of the set whose first
     # shingles end earlier in that order, those that no other set has among its own first ones can't be shared either.
     most = F.least("a_after", "b_after", F.greatest("a_rest", "b_rest"))
     enough = ~F.col("single") | (most * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent)
     apart = F.expr("a_component <> b_component and (b_component = main or a < b)")
+    # Two sets that share a single shingle also meet in each one they share before it, where the bound above is no lower.
+    # One meeting is enough, so those that follow soon after another are left out; the first one never is.
+    again = F.col("single") & F.coalesce(F.arrays_overlap("a_before", "b_before"), F.lit(False))
     # Which of the two is left depends on the key, so they are put in one order before all their keys are counted.
     pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    met = left.join(right, "key").where(_near_in_size(percent) & apart & enough).select(*pair, "single", _least_shared(percent).alias("least"))
+    met = left.join(right, "key").where(_near_in_size(percent) & apart & enough & ~again).select(*pair, "single", _least_shared(percent).alias("least"))
     counted = met.groupBy("a", "b").agg(
         F.max("single").alias("single"), F.count(F.when(~F.col("single"), 1)).alias("met_pairs"), F.first("least").alias("least")
     )
@@ -288,11 +294,16 @@ def join_similar(docs: DataFrame, shingle_words: int = 3, percent: int = 90) ->
     lengths = keys.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
     # From a first shingle on: all of the set's shingles (after), and those of them that some other set has among its first ones
     # or that come behind the first ones (rest).
-    later = F.row_number().over(Window.partitionBy("set_key", "single").orderBy("place"))
+    # Before are the shared first shingles that precede it.
+    places = Window.partitionBy("set_key", "single").orderBy("place")
+    later = F.row_number().over(places)
+    before = F.when(F.col("single"), F.collect_list("key").over(places.rowsBetween(1, KEPT_BEFORE)))
     behind = F.ceil(F.col("n") * percent / 100) - 1
     central = F.sum("length").over(Window.partitionBy("set_key"))
     # Both windows hold the few first shingles of one set, and share one shuffle.
-    keys = keys.join(lengths, "key").repartition("set_key").withColumn("rest", later + behind).withColumn("after", F.col("place") + behind).drop("place")
+    keys = keys.join(lengths, "key").repartition("set_key").select(
+        "*", (later + behind).alias("rest"), (F.col("place") + behind).alias("after"), before.alias("before")
+    ).drop("place")
     keys = stored(keys.withColumn("central", central), "shared-keys")
     links = _similar(_with_centre(keys, percent), sets, docs, shingle_words, standing, percent)
     apart = _still_apart(keys, connected_components(links), percent)
