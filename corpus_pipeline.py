@@ -19,27 +19,35 @@ from tripmart.llm.tables import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is clear; texts without letters go, and those that could be two languages."""
-    return identify_languages(docs, language_samples(docs)).where("accepted").select(*docs.columns)
+    """Documents whose language is clear; texts without letters go, and those that could be two languages.
+
+    Null and empty texts go too. Repeated rows share their text's fate, and an empty table stays empty.
+    """
+    others = F.struct(*[name for name in docs.columns if name != "text"]).alias("others")
+    clear = identify_languages(docs.select("text", others), language_samples(docs)).where("accepted")
+    return clear.select(*[F.col("text") if name == "text" else F.col("others").getField(name).alias(name) for name in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
+    """One document of each group that shares four fifths of its five-word shingles, that with the smallest doc_id.
+
+    Of rows that repeat a doc_id one stays; rows without doc_id all stay.
+    """
     return one_of_each_group(docs, shingle_words=5, percent=80)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with live-looking secrets replaced by a mark."""
+    """All documents, with live-looking secrets replaced by a mark. Null texts stay null, repeated rows stay."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources by weight takes it."""
+    """Each document as often as the mix of sources by weight takes it. Rows without source are one source, the last."""
     return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of documents with their token ids, in sequences of 1024."""
+    """Pieces of documents with their token ids, in sequences of 1024. Repeated rows are packed each."""
     return pack_documents(docs, vocabulary())
 
 

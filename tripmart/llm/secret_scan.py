@@ -1,7 +1,8 @@
 """Finding secrets, and telling live-looking credentials from copied examples by who holds them.
 
 Every candidate value is hashed and counted over the corpus by distinct repositories and owners. A
-value that several owners hold is an example that was copied around; one that a single owner holds looks live.
+value that several owners or very many repositories hold is an example that was copied around; one that a
+single owner holds in few places looks live.
 Patterns are wide where that count can decide: any long run of mixed letters and digits is a candidate,
 and becomes a finding only if one owner alone holds it.
 
@@ -76,14 +77,14 @@ def _prepared(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     )
 
 
-def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = 3) -> DataFrame:
+def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = 3, example_repositories: int = 50) -> DataFrame:
     """Spans of secrets with how widely each value is held.
 
     ``docs`` needs doc_id, text and the two columns that name a text's repository and owner; null
     names count as one. Returns doc_id, text_hash, rank, kind, start, end (characters, end exclusive),
-    match, value_hash, owners, repositories and live: whether fewer than ``example_owners`` owners hold
-    the value. Spans of kind ``token`` are kept only if a single owner holds them and they lie in no
-    other span. Null and empty texts have none; repeated rows give their spans once.
+    match, value_hash, owners, repositories and live: whether fewer than ``example_owners`` owners and
+    fewer than ``example_repositories`` repositories hold the value. Spans of kind ``token`` are kept only if
+    they look live, a single owner holds them and they lie in no other span. Null and empty texts have none; repeated rows give their spans once.
     """
     candidates = stored(_candidates(_prepared(docs, repository, owner)), "secret-candidates")
     order = Window.partitionBy("doc_id", "text_hash").orderBy("start", "rank", "end").rowsBetween(Window.unboundedPreceding, -1)
@@ -95,8 +96,8 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     return (
         candidates.withColumn("covered", covered)
         .join(ownership(candidates), "value_hash")
-        .where(base | ((F.col("owners") == 1) & ~F.col("covered")))
-        .withColumn("live", F.col("owners") < example_owners)
+        .withColumn("live", (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories))
+        .where(base | (F.col("live") & (F.col("owners") == 1) & ~F.col("covered")))
         .select("doc_id", "text_hash", "rank", "kind", "start", "end", "match", "value_hash", "owners", "repositories", "live")
     )
 
