@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 
 from tripmart.operators.profiling import column_stats
 from tripmart.sources import landing
-from tripmart.sources.landing import resolve_folder
+from tripmart.sources.landing import resolve_folder, with_scheme
 
 
 def test_column_stats_match_direct_computation(spark):
@@ -68,3 +68,28 @@ def test_stage_files_writes_exact_parquet_bytes(spark, scratch):
     rows = landing.landing_rows(objects).collect()
     assert len(rows) == 6  # two rows from each readable object, including the skipped name
     assert {r["source_row"] for r in rows} == {0, 1}
+
+
+def test_folder_without_scheme_lies_in_the_default_file_system(spark):
+    assert with_scheme(spark, "/staged/year") == "file:/staged/year"
+    assert with_scheme(spark, "s3a://bucket/staged") == "s3a://bucket/staged"
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    before = settings.get("fs.defaultFS")
+    settings.set("fs.viewfs.mounttable.shared.link./staged", "file:///tmp")
+    settings.set("fs.defaultFS", "viewfs://shared/")
+    try:
+        assert with_scheme(spark, "/staged/year") == "viewfs://shared/staged/year"
+    finally:
+        settings.set("fs.defaultFS", before)
+        settings.unset("fs.viewfs.mounttable.shared.link./staged")
+
+
+def test_staging_into_a_folder_without_scheme(spark, scratch):
+    _, folder = resolve_folder(f"{scratch}/plain")
+    content = io.BytesIO()
+    pq.write_table(pa.table({"x": [1]}), content)
+    objects = spark.createDataFrame([("/landing/yellow_tripdata_2022-01.parquet", bytearray(content.getvalue()))], "path string, content binary")
+    staged = spark.createDataFrame([], "file_name string")
+    row = landing.stage_files(objects, staged, folder).first()
+    assert row["action"] == "copied"
+    assert spark.read.parquet(f"{folder}/{row['staged_name']}").first()["x"] == 1
