@@ -117,6 +117,20 @@ def test_phrases_that_the_sample_misses(spark, monkeypatch):
     assert {tuple(r) for r in found} == phrases_by_brute_force(texts, ["en"] * 60, 20, 5, 100)
 
 
+def test_phrases_that_share_bits_are_counted_in_one_pass_each(monkeypatch):
+    monkeypatch.setattr(collocations, "KNOWN_BITS", 2**10)
+    rng = np.random.default_rng(5)
+    vocabulary = rng.integers(0, 2**63, 40, dtype=np.uint64)
+    words, pieces = collocations._sized(vocabulary[np.repeat(rng.integers(0, 40, 800), rng.integers(1, 7, 800))], 1), np.zeros(10_000, int)
+    before = rng.integers(0, 256, 2**7, dtype=np.uint8)
+    known = before | rng.integers(0, 256, 2**7, dtype=np.uint8)
+
+    def counted(known, before):
+        return collections.Counter(np.concatenate([phrases for phrases, _, _ in collocations._longer_phrases(words, pieces, known, before, 5)]).tolist())
+
+    assert counted(before, None) + counted(known, before) == counted(known, None)
+
+
 def test_phrases_are_described_when_rows_change_their_order(spark, monkeypatch):
     texts = [sentences(i, 60) for i in range(40)]
     docs = documents(spark, texts, langs=("en",)).repartition(3, F.rand())

@@ -106,7 +106,8 @@ def _longer_phrases(
             longer = _sized(mix(phrases[at] * _NEXT + words[at + size - 1]), size)
         fresh = ~(old[at] & old[at + 1])
         yield longer[fresh], phrases[at[fresh]], phrases[at[fresh] + 1]
-        is_known, was_known = _is_known(known, longer), old[at] if before is None else _is_known(before, longer)
+        # Where it shares a bit, a phrase can look known before without having been counted.
+        is_known, was_known = _is_known(known, longer), ~fresh if before is None else ~fresh & _is_known(before, longer)
         phrases, new, old = np.zeros_like(words), np.zeros_like(new), np.zeros_like(old)
         phrases[at], new[at], old[at] = longer, is_known, was_known
 
