@@ -1,5 +1,8 @@
 """Compacting a trusted layer that late trips have scattered. All trips are made up for the test."""
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.plans import loads
@@ -35,3 +38,15 @@ def test_compaction_keeps_every_trip(spark, scratch):
     assert again == {APRIL: (1, 1, 1), MARCH: (50, 1, 1)}
     stored = [(r["distance_miles"] < 20, r["start_date"]) for r in read_trusted(spark, wh).where(F.col("source_file") == MARCH).collect()]
     assert stored == sorted(stored)
+
+
+def test_every_compacted_file_has_a_task_of_its_own(spark, scratch):
+    wh = Warehouse(f"{scratch}/wh")
+    names = [f"yellow_tripdata_2022-{month:02d}.parquet" for month in range(1, 9)]
+    table = reduce(DataFrame.unionByName, [trips(spark, name, [3, 20]) for name in names])
+    loads.load_raw(spark, table.repartition(2, "source_row"), wh)
+    loads.load_trusted(spark, wh)
+    late_batch_writer(wh, "late")(table.withColumns({"_file": F.lit("f"), "_row": F.col("source_row")}).drop("source_row"), 0)
+    assert {r["files_after"] for r in compact_trusted(spark, wh, database="compaction_test").collect()} == {1}
+    tasks = {path.rsplit("/", 1)[1].split("-")[1] for path in spark.read.parquet(wh.trusted).inputFiles()}
+    assert len(tasks) == len(names)

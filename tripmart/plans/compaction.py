@@ -6,7 +6,7 @@ the write commits, so a failed rewrite leaves the layer as it was. Run it while
 
 from __future__ import annotations
 
-from itertools import chain
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +34,12 @@ def compact_trusted(spark: SparkSession, wh: Warehouse, file_bytes: int = FILE_B
     before = {r["source_file"]: r for r in stored_files(spark, wh).collect()}  # a row per delivered file
     pieces = {name: max(1, r["bytes"] // file_bytes) for name, r in before.items() if r["files"] > 1 and 2 * r["bytes"] < r["files"] * file_bytes}
     if pieces:
-        count = F.create_map(*map(F.lit, chain.from_iterable(pieces.items())))[F.col("source_file")]
-        piece = F.floor((F.dayofmonth("start_date") - 1) * count / 31)
+        # Every piece gets a task of its own; dealt by hash, several would meet in one.
+        firsts = dict(zip(pieces, accumulate(pieces.values(), initial=0)))
+        count, first = (F.create_map(*map(F.lit, chain.from_iterable(of.items())))[F.col("source_file")] for of in (pieces, firsts))
+        piece = first + F.floor((F.dayofmonth("start_date") - 1) * count / 31)
         scattered = read_trusted(spark, wh).where(F.col("source_file").isin(list(pieces)))
-        replace_partitions(scattered.repartition(sum(pieces.values()), "source_file", piece), wh.trusted, sort_within=trusted_order())
+        replace_partitions(scattered.repartitionById(sum(pieces.values()), piece.cast("int")), wh.trusted, sort_within=trusted_order())
     optimize_layout(spark, wh, database)
     after = {r["source_file"]: r for r in stored_files(spark, wh).collect()}
     rows = [(name, r["trips"], before[name]["files"], r["files"]) for name, r in sorted(after.items())]
