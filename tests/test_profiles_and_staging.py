@@ -13,6 +13,10 @@ from decimal import Decimal as D
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+import pytest
+
+from tests.helpers import trip, trip_table
+from tripmart.operators import profiling
 from tripmart.operators.profiling import column_stats
 from tripmart.sources import landing
 from tripmart.sources.landing import resolve_folder, with_scheme
@@ -36,6 +40,24 @@ def test_column_stats_match_direct_computation(spark):
     assert all(r["rows"] == 4 for r in got.values())
 
 
+@pytest.mark.parametrize("words", [profiling.REPEAT_WORDS, 1])
+def test_repeated_rows_are_found_without_shuffling_the_others(spark, monkeypatch, words):
+    monkeypatch.setattr(profiling, "REPEAT_WORDS", words)
+    rows = [trip("2022-06-01 10:00:00", "2022-06-01 10:20:00", float(i), total) for i in range(200) for total in [None, 3.0, float("nan")][: i % 3 + 1]]
+    again = [r for i, r in enumerate(rows) for _ in range(2 * (i % 9 == 0))]
+    zeros = [trip("2022-06-02 10:00:00", None, zero, 1.0) for zero in (0.0, -0.0)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the repeated rows were too many to broadcast
+    try:
+        found = profiling.repeated_raw_rows(trip_table(spark, rows + again + zeros))
+        copies = sorted(r["copies"] for r in found.collect())
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert copies == [2] + [3] * (len(again) // 2)
+    assert "SortMergeJoin" not in plan
+
+
 def test_stage_files_writes_exact_parquet_bytes(spark, scratch):
     buf = io.BytesIO()
     pq.write_table(pa.table({"VendorID": [1, 2], "trip_distance": [1.5, 2.25]}), buf)

@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 from tripmart.schema import RAW_DATA_NAMES, SOURCE_NAMES
 from tripmart.sources.trips import MONTH_IN_NAME
 
+#: 64-bit words of the table that marks repeated rows by hash.
+REPEAT_WORDS = 2**19
+
 
 def raw_null_profile(raw: DataFrame) -> DataFrame:
     """Per source file and raw data column: the file's rows and that column's NULLs.
@@ -40,17 +43,20 @@ def repeated_raw_rows(source: DataFrame) -> DataFrame:
     Grouping treats NULL as equal to NULL and NaN as equal to NaN.  Two
     phases keep the shuffle small: first only a 64-bit hash of each
     (canonicalised) row is counted, then the exact grouping runs over the
-    rows whose hash occurs more than once.  A hash collision only adds
-    candidates, which the exact grouping separates again.  Counts combine
-    map-side, so a row repeated a billion times costs one partial count per
-    partition.
+    rows whose hash may occur more than once.  Repeated hashes are a bit each
+    in a table of fixed size that goes to every task, so no other row is
+    shuffled however many there are.  A shared bit or hash only adds
+    candidates, which the exact grouping separates again.
     """
     cols = SOURCE_NAMES + ["source_file"]
     types = {f.name: f.dataType for f in source.schema.fields}
     row_hash = F.xxhash64(*[canonical(F.col(c), types[c]) for c in cols]).alias("_h")
     hashed = source.select(*cols, row_hash)
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
+    word, bit = F.pmod("_h", F.lit(REPEAT_WORDS)), F.shiftrightunsigned("_h", 58).cast("int")
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    marks = repeated.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit"))
+    marks = marks.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    candidates = hashed.join(F.broadcast(marks), word == F.col("_word")).filter(F.getbit("_bits", bit) == 1)
     return (
         candidates.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
